@@ -15,6 +15,9 @@ from tallyfold.schemas import RAW_TABLES
 # A few million narrow rows stay well under the default broadcast limits.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Folders made for local sessions that name no shared folder, per SparkContext.
+_LOCAL_DIRS: dict[int, str] = {}
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``data_dir`` with its declared schema."""
@@ -30,16 +33,22 @@ def shared_dir(spark: SparkSession) -> str:
     nothing is ever written to a machine-local folder on a cluster.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    key = id(sc)
+    if key in _LOCAL_DIRS:
+        return _LOCAL_DIRS[key]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that persist state need a shared folder"
         )
     folder = tempfile.mkdtemp(prefix="tallyfold-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
+    _LOCAL_DIRS[key] = folder
+    return folder
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -67,3 +76,55 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def source_key(data_dir: str) -> str:
+    """A short stable name for a landing folder, so state of different sources never mixes."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
+def state_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder holding the stored versions of one job's table for one source."""
+    return work_path(spark, "state", job, source_key(data_dir))
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    """The newest completely written version under ``root``, or None."""
+    vs = _versions(spark, root)
+    if not vs:
+        return None
+    return spark.read.schema(schema).parquet(os.path.join(root, f"v={vs[-1]}"))
+
+
+def write_next(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version under ``root`` and return it read back.
+
+    A version is never overwritten in place: Spark cannot overwrite a table
+    it is reading, and a reader must never see a half-written state. Only a
+    version with its ``_SUCCESS`` marker counts, so a failed write leaves the
+    previous state current.
+    """
+    spark = df.sparkSession
+    if version is None:
+        vs = _versions(spark, root)
+        version = (vs[-1] + 1) if vs else 1
+    path = os.path.join(root, f"v={version}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
