@@ -90,7 +90,7 @@ def state_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return work_path(spark, "state", job, source_key(data_dir))
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def versions(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -107,7 +107,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
     """The newest completely written version under ``root``, or None."""
-    vs = _versions(spark, root)
+    vs = versions(spark, root)
     if not vs:
         return None
     return spark.read.schema(schema).parquet(os.path.join(root, f"v={vs[-1]}"))
@@ -123,7 +123,7 @@ def write_next(df: DataFrame, root: str, version: int | None = None) -> DataFram
     """
     spark = df.sparkSession
     if version is None:
-        vs = _versions(spark, root)
+        vs = versions(spark, root)
         version = (vs[-1] + 1) if vs else 1
     path = os.path.join(root, f"v={version}")
     df.write.mode("overwrite").parquet(path)
