@@ -25,15 +25,21 @@ STORED_ENTRY = StructType(
 ENTRY_COLUMNS = ["poll_name", "poll_id", "user_id", "poll_ts", "answers"]
 
 
-def load_batch(spark: SparkSession, landed: DataFrame, root: str, rejects_dir: str) -> DataFrame:
+def load_batch(
+    spark: SparkSession, landed: DataFrame, root: str, rejects_dir: str, use_watermark: bool = True
+) -> DataFrame:
     """Upsert one batch of landed answers into the stored diary under ``root``.
 
     Each user is loaded from its own newest stored poll time; entries with
     undeclared answer keys (or of unknown polls) also go to ``rejects_dir``;
-    the merged state is written as the next version, one folder per poll.
+    the merged state is written as the next version. ``use_watermark=False``
+    merges every landed row (a stream sees each row once anyway).
     """
     stored = read_current(spark, root, STORED_ENTRY)
-    batch = landed if stored is None else d.since_watermark(landed, d.watermarks(stored))
+    if stored is None or not use_watermark:
+        batch = landed
+    else:
+        batch = d.since_watermark(landed, d.watermarks(stored))
     checked = d.with_declared(d.parse_answers(batch))
     bad = checked.where(F.col("declared").isNull() | (F.size("unknown_keys") > 0))
     newest = landed.agg(F.max("fetched_at")).first()[0]
