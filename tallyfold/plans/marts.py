@@ -47,10 +47,15 @@ def build_daily_rates(quotes: DataFrame, extend_to: dt.date | None = None) -> Da
     return r.daily_rates(r.cross_rates(quotes), extend_to=extend_to)
 
 
-def build_converted(txn: DataFrame, currencies: DataFrame, quotes: DataFrame, keep_code: bool = False) -> DataFrame:
+def convert_currency_frame(txn: DataFrame, currencies: DataFrame, daily: DataFrame, keep_code: bool = False) -> DataFrame:
+    """Live transactions with a live currency, in dollars, given daily rates."""
     staged = attach_currency(stage_transactions(txn), stage_currencies(currencies))
     keep = CONVERTED_COLUMNS + (["currency_code", "amount"] if keep_code else [])
-    return convert_currency(staged, build_daily_rates(quotes), keep=keep)
+    return convert_currency(staged, daily, keep=keep)
+
+
+def build_converted(txn: DataFrame, currencies: DataFrame, quotes: DataFrame, keep_code: bool = False) -> DataFrame:
+    return convert_currency_frame(txn, currencies, build_daily_rates(quotes), keep_code)
 
 
 def build_paths(categories: DataFrame, object_type: str) -> DataFrame:
