@@ -12,7 +12,7 @@ import re
 from pathlib import Path
 
 _DIR = Path(__file__).parent
-_PLACEHOLDER = re.compile(r"\{([a-z_0-9]+)\}")
+_PLACEHOLDER = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
 def names() -> list[str]:
