@@ -167,13 +167,16 @@ def daily_volume(log: DataFrame) -> DataFrame:
     A revision is late when its ``date`` is before the largest ``date`` of
     all revisions with a smaller ``revision_id``. The running maximum is a
     global order, so it is computed in two passes that stay distributed:
-    per range partition of revisions, then a prefix over the (few)
-    partition maxima.
+    per range of revisions, then a prefix over the (few) range maxima.
     """
     revs = log.dropDuplicates(["revision_id"]).select("revision_id", "date", "change_object_type", "action_type", "object_id")
     n_parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = revs.repartitionByRange(n_parts, "revision_id").withColumn("_part", F.spark_partition_id())
-    # Largest date within each range partition, then the largest over all earlier partitions.
+    # Deterministic revision ranges from approximate quantiles (a handful of
+    # bounds): correctness never depends on how even the ranges are.
+    probs = [i / n_parts for i in range(1, n_parts)]
+    bounds = sorted(set(revs.approxQuantile("revision_id", probs, 0.001))) if n_parts > 1 else []
+    bucket = F.size(F.filter(F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>"), lambda x: x < F.col("revision_id")))
+    ranged = revs.withColumn("_part", bucket if bounds else F.lit(0))
     part_max = ranged.groupBy("_part").agg(F.max("date").alias("_pmax"))
     wp = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     prior_parts = part_max.select("_part", F.max("_pmax").over(wp).alias("_before_part"))
