@@ -50,7 +50,8 @@ def lenient_timestamp(col: Column | str) -> Column:
     """
     t = F.trim(_c(col))
     has_time = t.rlike(r"[ T][0-9]{1,2}:")
-    stripped = F.when(has_time, F.regexp_replace(t, _OFFSET_PATTERN, "")).otherwise(t)
+    # Only a time can carry a numeric offset; a bare date may still end in "Z".
+    stripped = F.when(has_time, F.regexp_replace(t, _OFFSET_PATTERN, "")).otherwise(F.regexp_replace(t, "Z$", ""))
     return F.when(stripped.rlike(_TIMESTAMP_PATTERN), stripped.try_cast("timestamp_ntz"))
 
 
