@@ -66,17 +66,21 @@ def build_groups(closure: DataFrame, mapping: DataFrame) -> DataFrame:
     return h.inherit_group(closure, mapping)
 
 
-def publish_partitioned(df: DataFrame, path: str, month_col: str) -> DataFrame:
-    """Write ``df`` as a table partitioned by month and return the written table."""
+def publish_partitioned(df: DataFrame, path: str, month_col: str, order_col: str | None = None) -> DataFrame:
+    """Write ``df`` as a table partitioned by month and return the written table.
+
+    Rows are range-partitioned by (month, ``order_col``) first, so each task
+    writes one contiguous slice of months: about one file per task and
+    month boundary instead of one per task and month, and a busy month is
+    still split over several tasks.
+    """
     cols = df.columns
     part = "_month"
-    (
-        df.withColumn(part, F.date_format(F.col(month_col), "yyyy-MM"))
-        .write.mode("overwrite")
-        .partitionBy(part)
-        .parquet(path)
-    )
     spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn(part, F.date_format(F.col(month_col), "yyyy-MM"))
+    ranged = keyed.repartitionByRange(n, part, *( [order_col] if order_col else [] ))
+    ranged.write.mode("overwrite").partitionBy(part).parquet(path)
     return spark.read.schema(df.schema.add(part, "string")).parquet(path).select(*cols)
 
 
@@ -226,7 +230,9 @@ def expenses_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expenses_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the expense mart, partitioned by operation month."""
-    return publish_partitioned(expenses_frame(spark, data_dir), work_path(spark, "marts", "expenses"), "operation_date")
+    return publish_partitioned(
+        expenses_frame(spark, data_dir), work_path(spark, "marts", "expenses"), "operation_date", "transaction_id"
+    )
 
 
 def build_expenses_by_month(converted: DataFrame, closure: DataFrame, groups: DataFrame) -> DataFrame:
@@ -262,7 +268,10 @@ def expenses_by_month_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def expenses_by_month_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the monthly subtree spend mart, partitioned by month."""
     return publish_partitioned(
-        expenses_by_month_frame(spark, data_dir), work_path(spark, "marts", "expenses_by_month"), "oper_month"
+        expenses_by_month_frame(spark, data_dir),
+        work_path(spark, "marts", "expenses_by_month"),
+        "oper_month",
+        "budget_family_id",
     )
 
 
