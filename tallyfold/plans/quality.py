@@ -154,3 +154,39 @@ def dq_transaction_references(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return j.select("id", F.explode(checks).alias("check_name")).where(F.col("check_name").isNotNull())
+
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live transactions entered more than once: same family, user, category,
+    account, amount and operation time.
+
+    Grouped on the full entry key (no pairing within groups), one row per
+    repeated key with how many live copies it has and their ids' range.
+    """
+    txn = table(spark, data_dir, "ledger_txn").where(F.col("tombstone").isNull())
+    key = ["budget_family_id", "user_nuid", "budget_object_id", "account_id", "operation_type", "amount", "operation_date"]
+    return (
+        txn.groupBy(*key)
+        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def rate_jumps(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
+    """Days where a currency's per-dollar rate moved by more than ``threshold``
+    (relative) from the previous day: candidates for bad or rounded quotes."""
+    from pyspark.sql import Window
+
+    daily = build_daily_rates_for_quality(spark, data_dir)
+    w = Window.partitionBy("currency_code").orderBy("date_day")
+    prev = daily.withColumn("prev_rate", F.lag("rate").over(w))
+    change = (F.col("rate").cast("double") / F.col("prev_rate").cast("double")) - 1.0
+    return prev.where((F.col("prev_rate") > 0) & (F.abs(change) > threshold)).select(
+        "currency_code", "date_day", "prev_rate", "rate", change.alias("relative_change")
+    )
+
+
+def build_daily_rates_for_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tallyfold.plans.marts import build_daily_rates
+
+    return build_daily_rates(table(spark, data_dir, "fx_quote"))
