@@ -9,8 +9,8 @@ from tallyfold.io import bounded_broadcast
 from tallyfold.operators.rates import TARGET
 
 # Daily rates are currencies x calendar days; a generous bound still fits a
-# broadcast comfortably (a few dozen bytes per row).
-DAILY_RATE_ROWS = 5_000_000
+# broadcast comfortably (a few dozen bytes per row, under 100 MB).
+DAILY_RATE_ROWS = 2_000_000
 
 CONVERTED_COLUMNS = [
     "transaction_id",
