@@ -56,3 +56,34 @@ def append_new(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataF
 def surrogate_key(df: DataFrame, natural_key: list[str], name: str = "id") -> DataFrame:
     """A 63-bit id hashed from the natural key (stable across reruns and executors)."""
     return df.withColumn(name, F.abs(F.xxhash64(*[F.col(c) for c in natural_key])))
+
+
+def update_by_key(target: DataFrame, updates: DataFrame, key: str, at, payload: list[str]) -> DataFrame:
+    """Replace the ``payload`` columns and ``last_modified`` of stored rows that
+    have an update; the tombstone and rows without an update stay as they are.
+    Ids only in ``updates`` are not inserted."""
+    u = updates.select(key, *[F.col(c).alias(f"_u_{c}") for c in payload], F.lit(True).alias("_hit"))
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    cols = []
+    for c in target.columns:
+        if c in payload:
+            cols.append(F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
+        elif c == "last_modified":
+            cols.append(F.when(hit, F.lit(at).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return target.join(u, key, "left").select(*cols)
+
+
+def soft_delete(target: DataFrame, ids: DataFrame, key: str, at) -> DataFrame:
+    """Set ``tombstone`` on stored rows whose key is in ``ids``; payload and
+    ``last_modified`` stay."""
+    hits = ids.select(key).distinct().withColumn("_hit", F.lit(True))
+    return target.join(hits, key, "left").select(
+        *[
+            F.when(F.coalesce(F.col("_hit"), F.lit(False)), F.lit(at).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c)
+            if c == "tombstone"
+            else F.col(c)
+            for c in target.columns
+        ]
+    )

@@ -133,3 +133,8 @@ def event_streaks_as_logged(
         F.datediff("_day", F.to_date(F.first(ts).over(wc))).cast("int").alias("headless_streak"),
         *event_cols,
     )
+
+
+def date_spine(spark, start: dt.date = dt.date(2010, 1, 1), as_of: dt.date = DEFAULT_AS_OF):
+    """One ``date_day`` per calendar day from ``start`` through ``as_of``."""
+    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(as_of))).alias("date_day"))

@@ -172,3 +172,37 @@ def typed_rate_rows(rows: DataFrame, codes: list[str] = FX_WIDE_CURRENCIES) -> D
         F.to_date("Date", "yyyy-MM-dd").alias("Date"),
         *[F.trim(F.col(c)).try_cast("decimal(18,4)").alias(c) for c in codes],
     )
+
+
+# Price-index API responses: a status and, per series, its monthly data points.
+INDEX_RESPONSE_SCHEMA = (
+    "struct<status:string, message:array<string>, Results:struct<series:array<struct<seriesID:string, "
+    "data:array<struct<year:string, period:string, periodName:string, value:string, "
+    "footnotes:array<struct<code:string, text:string>>>>>>>>"
+)
+
+
+def index_flatten(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landed price-index responses (``response`` text, ``fetched_at``) as points.
+
+    Only responses with status ``REQUEST_SUCCEEDED`` are read; every series'
+    data points become rows in the landed point layout (``series_id, year,
+    period, value, footnotes, fetched_at``) with footnotes as the list of their
+    texts. Failed responses are returned as the second frame.
+    """
+    parsed = responses.withColumn("_r", F.from_json("response", INDEX_RESPONSE_SCHEMA))
+    ok = F.coalesce(F.col("_r.status") == "REQUEST_SUCCEEDED", F.lit(False))
+    failed = parsed.where(~ok).select("response", "fetched_at", F.col("_r.status").alias("status"))
+    series = parsed.where(ok).select("fetched_at", F.explode("_r.Results.series").alias("s"))
+    points = series.select("fetched_at", F.col("s.seriesID").alias("series_id"), F.explode("s.data").alias("p"))
+    return (
+        points.select(
+            "series_id",
+            F.col("p.year").alias("year"),
+            F.col("p.period").alias("period"),
+            F.col("p.value").alias("value"),
+            F.transform(F.coalesce(F.col("p.footnotes"), F.array()), lambda f: f["text"]).alias("footnotes"),
+            "fetched_at",
+        ),
+        failed,
+    )

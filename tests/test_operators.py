@@ -260,3 +260,14 @@ def test_late_changes_are_counted_in_revision_order(spark):
     log = spark.createDataFrame(rows + rows[:1], LEDGER_CHANGE)
     got = sum(x.late for x in ch.daily_volume(log).collect())
     assert got == 2
+
+
+def test_streaks_as_logged_keep_the_original_counting(spark):
+    # Events at midnight on Jan 1-3 and Jan 6, at noon on Jan 8.
+    starts = [dt.datetime(2022, 1, d) for d in (1, 2, 3, 6)] + [dt.datetime(2022, 1, 8, 12)]
+    ev = spark.createDataFrame([(1, t) for t in starts], "user_id bigint, start_time timestamp_ntz")
+    rows = s.event_streaks_as_logged(ev, as_of=dt.date(2022, 1, 9)).orderBy("ts").collect()
+    got = [(r.ts.day, r.headache_streak, r.headless_streak) for r in rows]
+    # A run that opens the calendar counts 0, 1, 2; later runs count from 1;
+    # quiet days count 0 and the gap grows from the last event day.
+    assert got == [(1, 0, 0), (2, 1, 0), (3, 2, 0), (4, 0, 1), (5, 0, 2), (6, 1, 0), (7, 0, 1), (8, 1, 0), (9, 0, 1)]
