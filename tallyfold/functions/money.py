@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +39,21 @@ def local_to_utc(col: Column | str, tz: str = "UTC") -> Column:
     # conversion already reads with the pre-change standard offset).
     direct = F.convert_timezone(src, dst, c)
     return F.when(back == c, later).otherwise(direct)
+
+
+def ntz_lit(value) -> Column:
+    """A ``timestamp_ntz`` literal that means the same wall-clock time in every session time zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def epoch_seconds_to_ntz(col: Column | str) -> Column:
+    """Epoch seconds as a UTC wall-clock ``timestamp_ntz``, independent of the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("SECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def month_start(col: Column | str) -> Column:
+    """The first moment of a timestamp's month, as ``timestamp_ntz``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.trunc(F.to_date(c), "month").cast("timestamp_ntz")

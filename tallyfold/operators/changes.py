@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.money import ntz_lit
 from tallyfold.io import bounded_broadcast
 from tallyfold.schemas import TXN_PAYLOAD_COLUMNS
 
@@ -26,7 +27,7 @@ BATCH_BROADCAST_ROWS = 5_000_000
 
 def stored_cursor(log: DataFrame, before: dt.datetime) -> int:
     """The largest revision landed before ``before``; -1 when there is none."""
-    v = log.where(F.col("last_modified") < F.lit(before)).agg(F.max("revision_id")).first()[0]
+    v = log.where(F.col("last_modified") < ntz_lit(before)).agg(F.max("revision_id")).first()[0]
     return -1 if v is None else int(v)
 
 
@@ -94,7 +95,7 @@ def apply_changes(
     The batch side (flags joined to payloads) is broadcast when its size is
     proven small, so the stored table is scanned once and never shuffled.
     """
-    at_lit = F.lit(at).cast("timestamp_ntz")
+    at_lit = ntz_lit(at)
     rest = [c for c in payload_columns if c != "id"]
     pay = latest_payloads(payloads).select(
         "id", *[F.col(c).alias(f"_p_{c}") for c in rest], F.lit(True).alias("_has_payload")
@@ -146,12 +147,9 @@ def load_mode(log: DataFrame, now: dt.datetime, max_age_days: int = 30) -> DataF
     Full when there is no stored change (no cursor) or the newest stored
     change landed ``max_age_days`` or more days before ``now``.
     """
-    stored = log.where(F.col("last_modified") < F.lit(now))
+    stored = log.where(F.col("last_modified") < ntz_lit(now))
     agg = stored.agg(F.max("revision_id").alias("cursor"), F.max("last_modified").alias("newest_load"))
-    age = F.floor(
-        (F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros(F.col("newest_load").cast("timestamp")))
-        / F.lit(86_400_000_000)
-    ).cast("int")
+    age = F.floor(F.timestamp_diff("SECOND", F.col("newest_load"), ntz_lit(now)) / F.lit(86_400)).cast("int")
     full = F.col("cursor").isNull() | F.col("newest_load").isNull() | (age >= max_age_days)
     return agg.select(
         F.when(full, F.lit("full")).otherwise(F.lit("incremental")).alias("mode"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tallyfold.functions.money import ntz_lit
 
 # Operation types a transaction may have, compared exactly.
 OPERATION_TYPES = ["EXPENSE", "INCOME", "MOVE", "CHANGE"]
@@ -69,7 +70,7 @@ def update_by_key(target: DataFrame, updates: DataFrame, key: str, at, payload:
         if c in payload:
             cols.append(F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
         elif c == "last_modified":
-            cols.append(F.when(hit, F.lit(at).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, ntz_lit(at)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return target.join(u, key, "left").select(*cols)
@@ -81,7 +82,7 @@ def soft_delete(target: DataFrame, ids: DataFrame, key: str, at) -> DataFrame:
     hits = ids.select(key).distinct().withColumn("_hit", F.lit(True))
     return target.join(hits, key, "left").select(
         *[
-            F.when(F.coalesce(F.col("_hit"), F.lit(False)), F.lit(at).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c)
+            F.when(F.coalesce(F.col("_hit"), F.lit(False)), ntz_lit(at)).otherwise(F.col(c)).alias(c)
             if c == "tombstone"
             else F.col(c)
             for c in target.columns

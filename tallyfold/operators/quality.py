@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tallyfold.functions.money import ntz_lit
 
 ERROR, WARN = "error", "warn"
 
@@ -79,7 +80,7 @@ def same_row_count(model: str, df: DataFrame, other: DataFrame) -> Result:
 def recency(model: str, df: DataFrame, col: str, limit: dt.datetime) -> Result:
     """1 when the newest value is before ``limit`` (or there is none), else 0; a warning."""
     out = df.agg(
-        F.when(F.max(col).isNull() | (F.max(col) < F.lit(limit)), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("failures")
+        F.when(F.max(col).isNull() | (F.max(col) < ntz_lit(limit)), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("failures")
     )
     return Result(model, f"recency({col})", out, WARN)
 

@@ -179,7 +179,7 @@ def medication_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 def sleep_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sleep and fatigue averages per user (weeks start on Monday)."""
     m = d.stage_morning(entries(spark, data_dir))
-    return m.groupBy("user_id", F.date_trunc("week", "poll_ts").cast("date").alias("week")).agg(
+    return m.groupBy("user_id", F.next_day(F.date_sub(F.to_date("poll_ts"), 7), "Mon").alias("week")).agg(
         F.count("*").alias("nights"),
         F.avg(F.col("fatigue").cast("double")).alias("avg_fatigue"),
         F.avg(F.col("slept_enough").cast("double")).alias("avg_slept_enough"),

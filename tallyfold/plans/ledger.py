@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.money import ntz_lit
 from tallyfold.io import read_current, state_root, table, versions, write_next
 from tallyfold.operators import changes as ch
 from tallyfold.schemas import LEDGER_CHANGE, LEDGER_TXN, TXN_PAYLOAD_COLUMNS
@@ -71,7 +72,7 @@ def full_reload(snapshot: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """A complete source snapshot as the new stored table: every row live, one load stamp."""
     return snapshot.select(
         *[F.col(c) for c in TXN_PAYLOAD_COLUMNS],
-        F.lit(loaded_at).cast("timestamp_ntz").alias("last_modified"),
+        ntz_lit(loaded_at).alias("last_modified"),
         F.lit(None).cast("timestamp_ntz").alias("tombstone"),
     )
 

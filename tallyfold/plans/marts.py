@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.money import month_start
 from tallyfold.io import bounded_broadcast, table, work_path
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.operators import hierarchy as h
@@ -205,7 +206,7 @@ def build_expenses(
     )
     fac = bounded_broadcast(factors.select(F.col("month").alias("_m"), "value"), 100_000)
     joined = exp.join(lv, "budget_object_id", "inner").withColumn(
-        "_m", F.date_trunc("month", "operation_date").cast("timestamp_ntz")
+        "_m", month_start("operation_date")
     )
     return (
         joined.join(fac, "_m", "left")
@@ -241,7 +242,7 @@ def build_expenses_by_month(converted: DataFrame, closure: DataFrame, groups: Da
     Facts are summed per family, month and category *before* the fan-out to
     ancestors, so the join multiplies aggregates, not transactions.
     """
-    month = F.date_trunc("month", "operation_date").cast("timestamp_ntz")
+    month = month_start("operation_date")
     pre = converted.groupBy(
         "budget_family_id", month.alias("oper_month"), F.col("budget_object_id").alias("node_id")
     ).agg(F.sum(F.abs("amount_usd")).alias("s"))
@@ -296,7 +297,7 @@ def expenses_by_category_id_by_month(spark: SparkSession, data_dir: str) -> Data
         table(spark, data_dir, "ledger_currency"),
         table(spark, data_dir, "fx_quote"),
     ).where(F.col("operation_type") == "EXPENSE")
-    month = F.date_trunc("month", "operation_date").cast("timestamp_ntz")
+    month = month_start("operation_date")
     pre = converted.groupBy(month.alias("oper_month"), F.col("budget_object_id").alias("node_id")).agg(
         F.sum("amount_usd").alias("s"), F.count("*").alias("n")
     )

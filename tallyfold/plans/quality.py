@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.money import ntz_lit
 from tallyfold.io import table
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.operators import hierarchy as h
@@ -118,7 +119,7 @@ def dq_rate_recency(spark: SparkSession, data_dir: str, now: dt.datetime = NOW)
     q_lim, i_lim = now - dt.timedelta(days=1), _two_months_before(now)
 
     def row(df: DataFrame, model: str, limit: dt.datetime) -> DataFrame:
-        lim = F.lit(limit).cast("timestamp_ntz")
+        lim = ntz_lit(limit)
         return df.select(
             F.lit(model).alias("model"),
             "newest",

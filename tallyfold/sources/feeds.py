@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyfold.functions.money import epoch_seconds_to_ntz, ntz_lit
 from tallyfold.functions.parsing import decimal_text
 from tallyfold.schemas import FX_WIDE_CURRENCIES
 
@@ -106,13 +107,13 @@ def candles_flatten(pages: DataFrame, after: dt.datetime | None = None) -> tuple
     )
     candles = parsed.where(ok).select("currency_code", F.explode("_p.Data.Data").alias("c"))
     quotes = candles.select(
-        F.timestamp_seconds(F.col("c.time")).cast("timestamp_ntz").alias("ts"),
+        epoch_seconds_to_ntz(F.col("c.time")).alias("ts"),
         F.lit(CRYPTO_BASE).alias("base_currency_code"),
         "currency_code",
         F.round(F.col("c.close").cast("decimal(20,6)"), 2).cast("decimal(10,2)").alias("rate"),
     ).where(F.col("rate") != 0)
     if after is not None:
-        quotes = quotes.where(F.col("ts") > F.lit(after))
+        quotes = quotes.where(F.col("ts") > ntz_lit(after))
     return quotes.dropDuplicates(["ts", "currency_code"]), rejects
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tallyfold.functions.money import ntz_lit
 
 
 def seed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -28,7 +29,7 @@ def seed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def entity_snapshot(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """A complete snapshot of one entity type, every row stamped with one load time."""
-    return records.withColumn("last_modified", F.lit(loaded_at).cast("timestamp_ntz")).withColumn(
+    return records.withColumn("last_modified", ntz_lit(loaded_at)).withColumn(
         "tombstone", F.lit(None).cast("timestamp_ntz")
     )
 

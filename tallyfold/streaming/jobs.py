@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.money import ntz_lit
 from tallyfold.io import read_current, source_key, state_root, versions, work_path, write_next
 from tallyfold.operators import changes as ch
 from tallyfold.operators import cpi as cpi_ops
@@ -102,7 +103,7 @@ def stream_append_quotes(spark: SparkSession, data_dir: str, lateness: dt.timede
             newest = stored.agg(F.max("ts")).first()[0]
             fresh = fresh.join(stored.select(*QUOTE_KEYS), QUOTE_KEYS, "left_anti")
             if newest is not None:
-                fresh = fresh.where(F.col("ts") >= F.lit(newest - lateness))
+                fresh = fresh.where(F.col("ts") >= ntz_lit(newest - lateness))
         write_next(fresh.select(*FX_QUOTE.fieldNames()), sink, version=batch_id + 1)
 
     run_available(landed_stream(spark, data_dir, "fx_quote"), handle, _checkpoint(spark, "quotes", data_dir))
@@ -141,7 +142,7 @@ def stream_ledger_changes(spark: SparkSession, data_dir: str, at: dt.datetime =
         # Landings are few per micro-batch; each is applied as one batch.
         landings = [r[0] for r in fresh.select("last_modified").distinct().orderBy("last_modified").collect()]
         for landed_at in landings:
-            one = fresh.where(F.col("last_modified") == F.lit(landed_at))
+            one = fresh.where(F.col("last_modified") == ntz_lit(landed_at))
             _, stored = ledger_plans.incremental_step(s, stored, one, payloads, landed_at, txn_root, log_root)
         fresh.unpersist()
 
