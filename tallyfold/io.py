@@ -51,9 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Layout version of everything written under the shared folder; a new
+# version never reads state written in an older layout.
+STATE_LAYOUT = "tallyfold-v2"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, e.g. ``work_path(spark, 'marts', 'expenses')``."""
-    return os.path.join(shared_dir(spark), "tallyfold", *parts)
+    return os.path.join(shared_dir(spark), STATE_LAYOUT, *parts)
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
