@@ -142,3 +142,28 @@ def test_forecast_covers_each_family_for_the_horizon(spark, small_dir):
     f = reports.monthly_spend_forecast(spark, small_dir, horizon=3).toPandas()
     assert (f.groupby("budget_family_id").size() == 3).all()
     assert (f.forecast_usd >= 0).all()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [marts.expenses_by_month_frame, diary.daily_streaks, ledger.apply_ledger_changes, reports.top_categories_per_family],
+)
+def test_fact_sized_plans_have_no_global_window_or_nested_loop(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition"):
+        assert bad not in plan, bad
+
+
+def test_depth_one_subtree_totals_equal_the_matched_facts(spark, small_dir):
+    by_id = marts.expenses_by_category_id_by_month(spark, small_dir)
+    top = by_id.where(F.col("category_depth") == 1).agg(F.sum("amount_usd")).first()[0]
+    closure = marts.expense_category_closure(spark, small_dir).select("id").distinct()
+    facts = (
+        marts.convert_to_usd(spark, small_dir)
+        .where(F.col("operation_type") == "EXPENSE")
+        .join(closure.withColumnRenamed("id", "budget_object_id"), "budget_object_id", "left_semi")
+    )
+    want = facts.agg(F.sum("amount_usd")).first()[0]
+    assert math.isclose(top, want, rel_tol=1e-9)
