@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, TimestampNTZType, LongType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 from tallyfold.io import read_current, state_root, table, work_path, write_next
 from tallyfold.operators import diary as d
@@ -49,8 +49,7 @@ def load_batch(
     ).write.mode("overwrite").parquet(f"{rejects_dir}/batch={tag}")
     incoming = d.merge_fetches(batch)
     merged = incoming if stored is None else d.merge_into(stored, incoming)
-    spark_df = merged.select(*STORED_ENTRY.fieldNames())
-    return write_next(spark_df, root)
+    return write_next(merged.select(*STORED_ENTRY.fieldNames()), root)
 
 
 def diary_load(spark: SparkSession, data_dir: str) -> DataFrame:

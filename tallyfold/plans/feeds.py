@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.io import read_current, state_root, table, versions, write_next
+from tallyfold.io import state_root, table, versions, write_next
 from tallyfold.schemas import FX_QUOTE
 from tallyfold.sources.feeds import FIAT_BASE, fiat_quotes_after_watermark
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import ntz_lit
@@ -12,7 +12,7 @@ from tallyfold.io import table
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.operators import hierarchy as h
 from tallyfold.operators import quality as q
-from tallyfold.plans.marts import EXPENSE, build_groups, build_paths
+from tallyfold.plans.marts import EXPENSE, build_daily_rates, build_groups, build_paths
 from tallyfold.plans.staging import stage_categories
 
 NOW = dt.datetime(2022, 12, 15)
@@ -176,18 +176,10 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_jumps(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
     """Days where a currency's per-dollar rate moved by more than ``threshold``
     (relative) from the previous day: candidates for bad or rounded quotes."""
-    from pyspark.sql import Window
-
-    daily = build_daily_rates_for_quality(spark, data_dir)
+    daily = build_daily_rates(table(spark, data_dir, "fx_quote"))
     w = Window.partitionBy("currency_code").orderBy("date_day")
     prev = daily.withColumn("prev_rate", F.lag("rate").over(w))
     change = (F.col("rate").cast("double") / F.col("prev_rate").cast("double")) - 1.0
     return prev.where((F.col("prev_rate") > 0) & (F.abs(change) > threshold)).select(
         "currency_code", "date_day", "prev_rate", "rate", change.alias("relative_change")
     )
-
-
-def build_daily_rates_for_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tallyfold.plans.marts import build_daily_rates
-
-    return build_daily_rates(table(spark, data_dir, "fx_quote"))

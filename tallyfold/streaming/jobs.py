@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from tallyfold.functions.money import ntz_lit
 from tallyfold.io import read_current, source_key, state_root, versions, work_path, write_next
 from tallyfold.operators import changes as ch
-from tallyfold.operators import cpi as cpi_ops
-from tallyfold.operators import diary as d
 from tallyfold.plans import diary as diary_plans
 from tallyfold.plans import ledger as ledger_plans
 from tallyfold.plans import prices
-from tallyfold.schemas import CPI_POINT, DIARY_ENTRY, FX_QUOTE, LEDGER_CHANGE, LEDGER_TXN, RAW_TABLES
+from tallyfold.schemas import FX_QUOTE, LEDGER_CHANGE, LEDGER_TXN, RAW_TABLES
 
 
 def landed_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:

@@ -6,10 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyfold.functions.money import local_to_utc, minor_to_major
 from tallyfold.functions.parsing import lenient_timestamp, strict_int, time_of_day, token_bool

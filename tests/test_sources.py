@@ -8,7 +8,6 @@ import tempfile
 from pathlib import Path
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tallyfold.operators import mutations as mu
 from tallyfold.operators.streaks import date_spine
