@@ -42,7 +42,8 @@ def expression_ge_1(c: str) -> tuple[str, Column]:
 
 def row_checks(model: str, df: DataFrame, checks: list[tuple[str, Column]]) -> list[Result]:
     """Several row-level predicates (True = failing) counted in one pass."""
-    agg = df.agg(*[F.count_if(pred).alias(f"c{i}") for i, (_, pred) in enumerate(checks)]).cache()
+    # One aggregate shared by all the checks' rows; the repeated exchange is reused.
+    agg = df.agg(*[F.count_if(pred).alias(f"c{i}") for i, (_, pred) in enumerate(checks)])
     return [
         Result(model, name, agg.select(F.col(f"c{i}").cast("bigint").alias("failures")))
         for i, (name, _) in enumerate(checks)

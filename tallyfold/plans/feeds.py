@@ -38,7 +38,7 @@ def fx_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     not already appended by an earlier run are written (as a new version of
     the appended-quotes folder), so replaying the same feed appends nothing.
     """
-    new = fx_feed_quotes(spark, data_dir).cache()
+    new = fx_feed_quotes(spark, data_dir)
     root = state_root(spark, "fx_quote_appended", data_dir)
     done = versions(spark, root)
     if done:

@@ -166,7 +166,7 @@ def conform_fetched_transactions(spark: SparkSession, data_dir: str) -> DataFram
     from tallyfold.operators.mutations import conform_transactions
 
     fetched = table(spark, data_dir, "ledger_txn_fetch")
-    checked = conform_transactions(fetched, TXN_PAYLOAD_COLUMNS).cache()
+    checked = conform_transactions(fetched, TXN_PAYLOAD_COLUMNS)
     key = state_root(spark, "x", data_dir).rsplit("/", 1)[-1]
     checked.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(
         work_path(spark, "conformed", "ledger_txn_fetch", key)

@@ -60,7 +60,7 @@ def build_converted(txn: DataFrame, currencies: DataFrame, quotes: DataFrame, ke
 
 
 def build_paths(categories: DataFrame, object_type: str) -> DataFrame:
-    return h.walk_forest(h.live_nodes(categories, object_type)).cache()
+    return h.walk_forest(h.live_nodes(categories, object_type))
 
 
 def build_groups(closure: DataFrame, mapping: DataFrame) -> DataFrame:

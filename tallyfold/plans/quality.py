@@ -29,12 +29,12 @@ def _two_months_before(t: dt.datetime) -> dt.datetime:
 def quality_report(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
     """Every declared assertion, passing or not, with its failure count and status."""
     quotes = table(spark, data_dir, "fx_quote")
-    index = cpi_ops.load_index(table(spark, data_dir, "cpi_point")).cache()
+    index = cpi_ops.load_index(table(spark, data_dir, "cpi_point"))
     cats = table(spark, data_dir, "budget_category")
     paths = build_paths(cats, EXPENSE)
     closure = h.closure_from_paths(paths)
-    groups = build_groups(closure, table(spark, data_dir, "category_group_map")).cache()
-    live = stage_categories(cats, EXPENSE, "expense_category_id").cache()
+    groups = build_groups(closure, table(spark, data_dir, "category_group_map"))
+    live = stage_categories(cats, EXPENSE, "expense_category_id")
     mapping = table(spark, data_dir, "category_group_map")
     labelled = cpi_ops.label(index, table(spark, data_dir, "cpi_code"))
     not_root = F.col("ancestor_id") != h.ROOT_ID
