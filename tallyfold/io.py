@@ -53,7 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Layout version of everything written under the shared folder; a new
 # version never reads state written in an older layout.
-STATE_LAYOUT = "tallyfold-v2"
+STATE_LAYOUT = "tallyfold-v3"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -115,10 +115,10 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
     vs = versions(spark, root)
     if not vs:
         return None
-    return spark.read.schema(schema).parquet(os.path.join(root, f"v={vs[-1]}"))
+    return spark.read.schema(schema).parquet(os.path.join(root, f"v={vs[-1]}")).select(*schema.fieldNames())
 
 
-def write_next(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
+def write_next(df: DataFrame, root: str, version: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version under ``root`` and return it read back.
 
     A version is never overwritten in place: Spark cannot overwrite a table
@@ -131,5 +131,8 @@ def write_next(df: DataFrame, root: str, version: int | None = None) -> DataFram
         vs = versions(spark, root)
         version = (vs[-1] + 1) if vs else 1
     path = os.path.join(root, f"v={version}")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

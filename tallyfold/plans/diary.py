@@ -49,7 +49,8 @@ def load_batch(
     ).write.mode("overwrite").parquet(f"{rejects_dir}/batch={tag}")
     incoming = d.merge_fetches(batch)
     merged = incoming if stored is None else d.merge_into(stored, incoming)
-    return write_next(merged.select(*STORED_ENTRY.fieldNames()), root)
+    # One folder per poll (``poll_name=...``), every answer kept as text.
+    return write_next(merged.select(*STORED_ENTRY.fieldNames()), root, partition_by=["poll_name"])
 
 
 def diary_load(spark: SparkSession, data_dir: str) -> DataFrame:
