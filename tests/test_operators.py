@@ -6,8 +6,10 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyfold.functions.money import local_to_utc, minor_to_major
 from tallyfold.functions.parsing import lenient_timestamp, strict_int, time_of_day, token_bool
@@ -269,3 +271,43 @@ def test_streaks_as_logged_keep_the_original_counting(spark):
     # A run that opens the calendar counts 0, 1, 2; later runs count from 1;
     # quiet days count 0 and the gap grows from the last event day.
     assert got == [(1, 0, 0), (2, 1, 0), (3, 2, 0), (4, 0, 1), (5, 0, 2), (6, 1, 0), (7, 0, 1), (8, 1, 0), (9, 0, 1)]
+
+
+def _valid_sequence(rnd: random.Random, exists: bool, n: int) -> tuple[list[str], bool]:
+    """A change sequence the source can produce: CREATE only when absent, UPDATE/DELETE only when present."""
+    out = []
+    for _ in range(n):
+        a = rnd.choice(["UPDATE", "DELETE"]) if exists else "CREATE"
+        out.append(a)
+        exists = a != "DELETE"
+    return out, exists
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_any_batching_gives_the_same_live_rows(spark, seed):
+    rnd = random.Random(seed)
+    at = dt.datetime(2022, 12, 15, 3)
+    stored, fetched, changes, rev = [], [], [], 0
+    for obj in range(1, 25):
+        exists = rnd.random() < 0.5
+        if exists:
+            stored.append(_txn(obj, -obj))
+        seq, alive = _valid_sequence(rnd, exists, rnd.randint(1, 5))
+        for a in seq:
+            rev += 1
+            changes.append((rev, a, "TRANSACTION", obj, T0 + dt.timedelta(minutes=rev), T0))
+        if alive:
+            fetched.append(_txn(obj, -1000 - obj)[:13])
+    target = spark.createDataFrame(stored, LEDGER_TXN)
+    fetch_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LEDGER_TXN.fields[:13])
+    pay = spark.createDataFrame(fetched, fetch_schema)
+    log = spark.createDataFrame(changes, LEDGER_CHANGE)
+
+    def live(df):
+        return {r.id: r.amount for r in df.collect() if r.tombstone is None}
+
+    whole = live(ch.apply_changes(target, ch.compact(log), pay, at))
+    cut = rnd.randint(1, rev - 1)
+    first = ch.apply_changes(target, ch.compact(log.where(F.col("revision_id") <= cut)), pay, at)
+    split = live(ch.apply_changes(first, ch.compact(log.where(F.col("revision_id") > cut)), pay, at))
+    assert whole == split == {r[0]: r[9] for r in fetched}
