@@ -20,9 +20,11 @@ from tallyfold.schemas import TXN_PAYLOAD_COLUMNS
 
 CREATE, UPDATE, DELETE = "CREATE", "UPDATE", "DELETE"
 OBJECT_KEYS = ["change_object_type", "object_id"]
-# A change batch this small is broadcast to the stored table; beyond it the
-# apply is a shuffle join.
-BATCH_BROADCAST_ROWS = 5_000_000
+# A change batch with payloads this small is broadcast whole to the stored
+# table (payload rows can hold kilobytes of text, so the bound is modest).
+BATCH_BROADCAST_ROWS = 200_000
+# The narrow change flags (an id and three booleans) broadcast up to this many.
+FLAG_BROADCAST_ROWS = 20_000_000
 
 
 def stored_cursor(log: DataFrame, before: dt.datetime) -> int:
@@ -83,6 +85,8 @@ def apply_changes(
     payloads: DataFrame,
     at: dt.datetime,
     payload_columns: list[str] = TXN_PAYLOAD_COLUMNS,
+    batch_broadcast_rows: int = BATCH_BROADCAST_ROWS,
+    flag_broadcast_rows: int = FLAG_BROADCAST_ROWS,
 ) -> DataFrame:
     """The next state of ``target`` after one compacted batch.
 
@@ -92,21 +96,24 @@ def apply_changes(
     tombstone at ``at`` and keeps the rest. New without a payload, and
     changes to ids not stored, do nothing.
 
-    The batch side (flags joined to payloads) is broadcast when its size is
-    proven small, so the stored table is scanned once and never shuffled.
+    The stored table is never shuffled. When the batch with its payloads is
+    provably small it is broadcast and joined in one pass. Otherwise only the
+    narrow flags (an id and three booleans per changed object) are broadcast
+    to mark the touched stored rows; the untouched rows pass through as they
+    are and only the touched ones, a batch-sized set, are joined to the
+    payloads with a shuffle.
     """
     at_lit = ntz_lit(at)
     rest = [c for c in payload_columns if c != "id"]
     pay = latest_payloads(payloads).select(
         "id", *[F.col(c).alias(f"_p_{c}") for c in rest], F.lit(True).alias("_has_payload")
     )
-    batch = flags.select(
+    marks = flags.select(
         F.col("object_id").alias("id"),
         F.col("is_new").alias("_new"),
         F.col("is_updated").alias("_upd"),
         F.col("is_deleted").alias("_del"),
-    ).join(pay, "id", "left")
-    batch = bounded_broadcast(batch, BATCH_BROADCAST_ROWS)
+    )
     has = F.coalesce(F.col("_has_payload"), F.lit(False))
     replace = F.coalesce(F.col("_new"), F.lit(False)) & has
     update = ~replace & F.coalesce(F.col("_upd"), F.lit(False)) & has
@@ -124,8 +131,19 @@ def apply_changes(
             )
         else:
             exprs.append(F.col(c))
-    kept = target.join(batch, "id", "left").select(*exprs)
-    stored_ids = target.select("id").join(batch.select("id"), "id", "left_semi")
+    batch = marks.join(pay, "id", "left")
+    small = batch.limit(batch_broadcast_rows + 1).count() <= batch_broadcast_rows
+    if small:
+        batch = F.broadcast(batch)
+        kept = target.join(batch, "id", "left").select(*exprs)
+    else:
+        marked = target.join(bounded_broadcast(marks, flag_broadcast_rows), "id", "left")
+        untouched = marked.where(F.col("_new").isNull()).select(*cols)
+        touched = marked.where(F.col("_new").isNotNull()).join(pay, "id", "left").select(*exprs)
+        kept = untouched.unionByName(touched)
+    stored_ids = target.select("id").join(
+        bounded_broadcast(marks.select("id"), flag_broadcast_rows), "id", "left_semi"
+    )
     inserts = (
         batch.where(replace)
         .join(stored_ids, "id", "left_anti")

@@ -311,3 +311,16 @@ def test_any_batching_gives_the_same_live_rows(spark, seed):
     first = ch.apply_changes(target, ch.compact(log.where(F.col("revision_id") <= cut)), pay, at)
     split = live(ch.apply_changes(first, ch.compact(log.where(F.col("revision_id") > cut)), pay, at))
     assert whole == split == {r[0]: r[9] for r in fetched}
+
+
+def test_apply_changes_large_batch_path_matches_broadcast_path(spark, small_dir):
+    from tallyfold.io import table
+    from tallyfold.plans import ledger
+
+    cursor, batch = ledger.current_batch(spark, small_dir)
+    flags = ch.compact(batch.where(F.col("change_object_type") == "TRANSACTION"))
+    txn, pay = table(spark, small_dir, "ledger_txn"), table(spark, small_dir, "ledger_txn_fetch")
+    at = dt.datetime(2022, 12, 15, 3)
+    one = sorted(map(tuple, ch.apply_changes(txn, flags, pay, at).collect()))
+    two = sorted(map(tuple, ch.apply_changes(txn, flags, pay, at, batch_broadcast_rows=0, flag_broadcast_rows=0).collect()))
+    assert one == two
