@@ -42,22 +42,28 @@ def fiat_quotes_after_watermark(
     stored: DataFrame,
     wanted: DataFrame,
     first_fact_day: dt.date | None,
+    per_currency: bool = True,
 ) -> DataFrame:
     """New EUR-base quotes for wanted codes after each code's stored watermark.
 
     ``wanted`` has one column ``currency_code`` (exact codes in use). A code's
     watermark is the date of its newest stored EUR-base quote; a code never
     stored starts at ``first_fact_day`` minus one day. Among candidates for
-    one day and code, the later ``source_file`` wins. New ids continue after
+    one day and code, the later ``source_file`` wins. With ``per_currency``
+    off, one watermark (the newest stored EUR-base quote of any code) holds
+    for every code, as a single shared high-water mark would. New ids continue after
     the largest stored id, in (day, code) order, so they never collide.
     Columns: ``id, ts, base_currency_code, currency_code, rate``.
     """
     cand = rates_unpivot(wide).join(F.broadcast(wanted.distinct()), "currency_code", "left_semi")
-    marks = (
-        stored.where(F.col("base_currency_code") == FIAT_BASE)
-        .groupBy("currency_code")
-        .agg(F.to_date(F.max("ts")).alias("mark"))
-    )
+    fiat = stored.where(F.col("base_currency_code") == FIAT_BASE)
+    if per_currency:
+        marks = fiat.groupBy("currency_code").agg(F.to_date(F.max("ts")).alias("mark"))
+    else:
+        newest = fiat.agg(F.max("ts")).first()[0]
+        marks = wanted.distinct().select(
+            "currency_code", (F.lit(newest.date()) if newest else F.lit(None).cast("date")).alias("mark")
+        )
     start = F.lit(first_fact_day - dt.timedelta(days=1)) if first_fact_day else F.lit(None).cast("date")
     kept = cand.join(F.broadcast(marks), "currency_code", "left").where(
         F.when(F.col("mark").isNotNull(), F.col("day") > F.col("mark")).otherwise(F.col("day") >= start)

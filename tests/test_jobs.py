@@ -191,3 +191,14 @@ def test_seeds_keep_leading_zeros(spark, small_dir):
     seeds = prices.load_seeds(spark, small_dir)
     codes = {r.code for r in seeds.where("seed = 'cpi_code'").collect()}
     assert "0000" in codes
+
+
+def test_fiat_feed_with_one_shared_watermark_starts_after_the_newest_quote(spark, small_dir):
+    from tallyfold.sources.feeds import fiat_quotes_after_watermark
+
+    quotes = table(spark, small_dir, "fx_quote")
+    wanted = spark.createDataFrame([("USD",), ("GBP",)], "currency_code string")
+    out = fiat_quotes_after_watermark(table(spark, small_dir, "fx_wide"), quotes, wanted, None, per_currency=False)
+    newest = quotes.where("base_currency_code = 'EUR'").agg(F.max("ts")).first()[0]
+    assert out.count() > 0
+    assert out.agg(F.min("ts")).first()[0] > newest
