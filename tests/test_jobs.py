@@ -152,8 +152,14 @@ def test_fact_sized_plans_have_no_global_window_or_nested_loop(spark, small_dir,
     df = job(spark, small_dir)
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition"):
+    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan, bad
+    # A single-partition exchange is only allowed above partial aggregates
+    # (bounded results such as runtime bloom filters), never above rows.
+    lines = plan.split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "partial_" in lines[i + 1], lines[i + 1]
 
 
 def test_depth_one_subtree_totals_equal_the_matched_facts(spark, small_dir):
