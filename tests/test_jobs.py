@@ -109,13 +109,14 @@ def test_checks_catch_planted_faults(spark):
             *q.row_checks("m", df, [q.not_null("id"), q.length_is("code"), q.expression_ge_1("depth")]),
             q.unique("m", df, ["id"]),
             q.relationship("m", df, "id", parent, "id"),
+            q.relationship("m", df, "depth", parent, "id", F.col("code") != "USD", "relationship_where"),
             q.same_row_count("m", df, parent),
             q.recency("m", df.withColumn("ts", F.lit(dt.datetime(2020, 1, 1))), "ts", dt.datetime(2022, 1, 1)),
         ]
     }
     assert results == {
         "not_null(id)": 1, "length_3(code)": 1, "expression_ge_1(depth)": 1, "unique(id)": 1,
-        "relationship(id)": 1, "row_count_equal()": 1, "recency(ts)": 1,
+        "relationship(id)": 1, "relationship_where(depth)": 1, "row_count_equal()": 1, "recency(ts)": 1,
     }
 
 
