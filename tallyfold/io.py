@@ -53,7 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Layout version of everything written under the shared folder; a new
 # version never reads state written in an older layout.
-STATE_LAYOUT = "tallyfold-v3"
+STATE_LAYOUT = "tallyfold-v4"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

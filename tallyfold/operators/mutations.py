@@ -88,3 +88,51 @@ def soft_delete(target: DataFrame, ids: DataFrame, key: str, at) -> DataFrame:
             for c in target.columns
         ]
     )
+
+
+def conform(
+    df: DataFrame,
+    schema,
+    keys: list[str],
+    max_lengths: dict[str, int] | None = None,
+    required: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Rows that fit a declared table schema, and the rejected rows with a reason.
+
+    Each column is cast to its declared type with ``try_cast`` (a value that
+    does not fit, such as text in a number column or a decimal with too many
+    digits, is rejected as ``bad_type``); declared text lengths are checked
+    (``too_long``); required columns must be present (``null_field``); and a
+    key must not carry two different rows (``key_conflict``; exact repeats
+    are kept once). Returns ``(valid, rejected)``; ``valid`` has the schema's
+    columns and types.
+    """
+    lengths = max_lengths or {}
+    need = required or keys
+    typed = df.select(
+        *[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields],
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
+    )
+    bad_type = F.lit(False)
+    for f in schema.fields:
+        bad_type = bad_type | (F.col(f"_raw_{f.name}").isNotNull() & F.col(f.name).isNull())
+    too_long = F.lit(False)
+    for c, n in lengths.items():
+        too_long = too_long | F.coalesce(F.length(c) > n, F.lit(False))
+    missing = F.lit(False)
+    for c in need:
+        missing = missing | F.col(c).isNull()
+    distinct_rows = typed.select(*schema.fieldNames()).distinct()
+    conflicts = distinct_rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys, F.lit(True).alias("_conflict"))
+    checked = typed.join(conflicts, keys, "left").withColumn(
+        "reason",
+        F.when(missing, F.lit("null_field"))
+        .when(bad_type, F.lit("bad_type"))
+        .when(too_long, F.lit("too_long"))
+        .when(F.coalesce(F.col("_conflict"), F.lit(False)), F.lit("key_conflict")),
+    )
+    valid = checked.where(F.col("reason").isNull()).select(*schema.fieldNames()).distinct()
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        *[F.col(f"_raw_{f.name}").alias(f.name) for f in schema.fields], "reason"
+    )
+    return valid, rejected

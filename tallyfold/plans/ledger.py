@@ -82,18 +82,21 @@ def ledger_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The snapshot is the source's current records: every stored transaction
     that is live, with the payload the source returns for ids it was asked
-    about. The new state is written before it becomes current, so a failed
-    reload never leaves an empty table.
+    about. The new state is written to its own folder before it becomes
+    current, so a failed reload never leaves an empty table. (When the
+    scheduled load itself decides on a full reload, the reload becomes the
+    stored state that later incremental loads continue from.)
     """
+    return full_load_into(spark, data_dir, state_root(spark, "ledger_txn_full", data_dir))
+
+
+def full_load_into(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     txn = table(spark, data_dir, "ledger_txn").where(F.col("tombstone").isNull())
     fetched = ch.latest_payloads(table(spark, data_dir, "ledger_txn_fetch")).select(*TXN_PAYLOAD_COLUMNS)
     snapshot = txn.select(*TXN_PAYLOAD_COLUMNS).join(fetched.select("id"), "id", "left_anti").unionByName(fetched)
-    log = table(spark, data_dir, "ledger_change")
-    cursor = log.agg(F.max("revision_id")).first()[0]
-    root = state_root(spark, "ledger_txn_full", data_dir)
-    return write_next(full_reload(snapshot, LOAD_TIME).select(*TXN_COLUMNS), root, version=int(cursor or 0)).select(
-        *TXN_COLUMNS
-    )
+    cursor = table(spark, data_dir, "ledger_change").agg(F.max("revision_id")).first()[0]
+    state = full_reload(snapshot, LOAD_TIME).select(*TXN_COLUMNS)
+    return write_next(state, root, version=int(cursor if cursor is not None else 0)).select(*TXN_COLUMNS)
 
 
 def incremental_step(
@@ -137,7 +140,7 @@ def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
         cursor = _current_version(spark, txn_root)
     mode = ch.load_mode(log.where(F.col("revision_id") <= F.lit(cursor)), LOAD_TIME).first()["mode"]
     if mode == "full":
-        return ledger_full_load(spark, data_dir)
+        return full_load_into(spark, data_dir, txn_root)
     batch = ch.changes_since(log, cursor)
     _, state = incremental_step(
         spark, stored, batch, table(spark, data_dir, "ledger_txn_fetch"), LOAD_TIME, txn_root, log_root

@@ -324,3 +324,24 @@ def test_apply_changes_large_batch_path_matches_broadcast_path(spark, small_dir)
     one = sorted(map(tuple, ch.apply_changes(txn, flags, pay, at).collect()))
     two = sorted(map(tuple, ch.apply_changes(txn, flags, pay, at, batch_broadcast_rows=0, flag_broadcast_rows=0).collect()))
     assert one == two
+
+
+def test_conform_separates_rows_that_do_not_fit(spark):
+    from tallyfold.operators.mutations import conform
+    from tallyfold.schemas import CPI_INDEX
+
+    rows = spark.createDataFrame(
+        [
+            ("2022-01-01 00:00:00", "0000", "SA0", "296.80", ""),
+            ("2022-01-01 00:00:00", "0000", "SA0", "296.80", ""),
+            ("2022-02-01 00:00:00", "0000", "SA0", "12345678901.5", ""),
+            ("2022-03-01 00:00:00", "0000", "TOOLONGITEM1", "1.00", ""),
+            ("2022-04-01 00:00:00", None, "SA0", "1.00", ""),
+            ("2022-05-01 00:00:00", "0000", "SA0", "1.00", "a"),
+            ("2022-05-01 00:00:00", "0000", "SA0", "2.00", "b"),
+        ],
+        "date string, area_code string, item_code string, value string, footnotes string",
+    )
+    valid, rejected = conform(rows, CPI_INDEX, ["date", "area_code", "item_code"], {"item_code": 10})
+    assert valid.count() == 1
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_type", "key_conflict", "key_conflict", "null_field", "too_long"]
