@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
@@ -193,3 +193,24 @@ def pill_intake_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.groupBy("user_id", F.to_date("poll_ts").alias("day"), "drug_type").agg(
         F.count("*").alias("intakes"), F.sum(F.col("drug_dose").cast("bigint")).alias("total_dose")
     )
+
+
+def medication_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days on which a user took the same drug for a headache.
+
+    Medicated headache days (``drug_used`` true, readable start time) are
+    reduced to distinct (user, drug, day); consecutive days share
+    ``day - row_number``, so each run is one group. The window sees one row
+    per user, drug and day. Columns: ``user_id, drug_type, run_start,
+    run_end, days``.
+    """
+    ev = headache_events(spark, data_dir).where(F.col("drug_used") & F.col("start_time").isNotNull())
+    days = ev.select("user_id", "drug_type", F.to_date("start_time").alias("day")).distinct()
+    w = Window.partitionBy("user_id", "drug_type").orderBy("day")
+    island = F.date_sub(F.col("day"), F.row_number().over(w).cast("int"))
+    return (
+        days.withColumn("_island", island)
+        .groupBy("user_id", "drug_type", "_island")
+        .agg(F.min("day").alias("run_start"), F.max("day").alias("run_end"), F.count("*").alias("days"))
+        .drop("_island")
+    )

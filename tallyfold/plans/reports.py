@@ -214,3 +214,19 @@ def monthly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3,
         "baseline_usd",
         "history_months",
     )
+
+
+def savings_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family and month, the share of dollar income not spent.
+
+    Built on the monthly cash flow: ``savings_rate = net_usd / income_usd``,
+    only for months with positive income (a rate is meaningless otherwise).
+    """
+    flow = net_cashflow_by_month(spark, data_dir)
+    return flow.where(F.col("income_usd") > 0).select(
+        "budget_family_id",
+        "month",
+        "income_usd",
+        "expense_usd",
+        (F.col("net_usd") / F.col("income_usd")).alias("savings_rate"),
+    )
