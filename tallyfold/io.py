@@ -53,7 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Layout version of everything written under the shared folder; a new
 # version never reads state written in an older layout.
-STATE_LAYOUT = "tallyfold-v4"
+STATE_LAYOUT = "tallyfold-v5"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -95,43 +95,57 @@ def state_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return work_path(spark, "state", job, source_key(data_dir))
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
+def version_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """Completely written versions under ``root``: version number -> folder.
+
+    A version folder is ``v=<n>.<attempt>``; only folders with a ``_SUCCESS``
+    marker count, and attempts of one version hold the same rows, so any one
+    of them stands for it.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
-        return []
-    out = []
+        return {}
+    out: dict[int, str] = {}
     for st in fs.listStatus(path):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+            out.setdefault(int(name[2:].split(".", 1)[0]), st.getPath().toString())
+    return out
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers with a completely written folder under ``root``, ascending."""
+    return sorted(version_paths(spark, root))
 
 
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
     """The newest completely written version under ``root``, or None."""
-    vs = versions(spark, root)
-    if not vs:
+    paths = version_paths(spark, root)
+    if not paths:
         return None
-    return spark.read.schema(schema).parquet(os.path.join(root, f"v={vs[-1]}")).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(paths[max(paths)]).select(*schema.fieldNames())
 
 
 def write_next(df: DataFrame, root: str, version: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version under ``root`` and return it read back.
 
-    A version is never overwritten in place: Spark cannot overwrite a table
-    it is reading, and a reader must never see a half-written state. Only a
-    version with its ``_SUCCESS`` marker counts, so a failed write leaves the
-    previous state current.
+    Nothing is ever overwritten or removed: each write goes to a new attempt
+    folder ``v=<n>.<attempt>``, and only folders with a ``_SUCCESS`` marker
+    count, so a reader never sees a half-written state and a failed or
+    retried write leaves the previous state current. A version that is
+    already complete is not written again.
     """
     spark = df.sparkSession
+    done = version_paths(spark, root)
     if version is None:
-        vs = versions(spark, root)
-        version = (vs[-1] + 1) if vs else 1
-    path = os.path.join(root, f"v={version}")
-    writer = df.write.mode("overwrite")
+        version = (max(done) + 1) if done else 1
+    if version in done:
+        return spark.read.schema(df.schema).parquet(done[version]).select(*df.columns)
+    path = os.path.join(root, f"v={version}.{uuid.uuid4().hex[:12]}")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
-from tallyfold.io import read_current, state_root, table, work_path, write_next
+from tallyfold.io import fresh_path, read_current, source_key, state_root, table, work_path, write_next
 from tallyfold.operators import diary as d
 from tallyfold.operators import streaks as s
 
@@ -46,7 +47,7 @@ def load_batch(
     tag = newest.strftime("%Y%m%dT%H%M%S") if newest else "empty"
     bad.select(
         "poll_name", "poll_id", "user_id", "poll_ts", "answers", "fetched_at", "unknown_keys"
-    ).write.mode("overwrite").parquet(f"{rejects_dir}/batch={tag}")
+    ).write.parquet(f"{rejects_dir}/batch={tag}/run={uuid.uuid4().hex[:12]}")
     incoming = d.merge_fetches(batch)
     merged = incoming if stored is None else d.merge_into(stored, incoming)
     # One folder per poll (``poll_name=...``), every answer kept as text.
@@ -76,9 +77,7 @@ def diary_route(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = table(spark, data_dir, "diary_entry").withColumn(
         "target", F.when(F.col("poll_name").isin(list(d.POLL_FIELDS)), F.col("poll_name")).otherwise(F.lit("_rejected"))
     )
-    landed.write.mode("overwrite").partitionBy("target").parquet(
-        work_path(spark, "routed", "diary_entry", state_root(spark, "x", data_dir).rsplit("/", 1)[-1])
-    )
+    landed.write.partitionBy("target").parquet(fresh_path(spark, "routed", "diary_entry", source_key(data_dir)))
     return routed
 
 

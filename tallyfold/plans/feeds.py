@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.io import state_root, table, versions, write_next
+from tallyfold.io import state_root, table, version_paths, write_next
 from tallyfold.schemas import FX_QUOTE
 from tallyfold.sources.feeds import FIAT_BASE, fiat_quotes_after_watermark
 
@@ -40,9 +40,9 @@ def fx_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     new = fx_feed_quotes(spark, data_dir)
     root = state_root(spark, "fx_quote_appended", data_dir)
-    done = versions(spark, root)
+    done = version_paths(spark, root)
     if done:
-        already = spark.read.schema(FX_QUOTE).parquet(*[f"{root}/v={v}" for v in done])
+        already = spark.read.schema(FX_QUOTE).parquet(*done.values())
         todo = new.join(already.select(*QUOTE_KEYS), QUOTE_KEYS, "left_anti")
     else:
         todo = new

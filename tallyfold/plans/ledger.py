@@ -115,7 +115,7 @@ def incremental_step(
     nxt = batch.agg(F.max("revision_id")).first()[0]
     if nxt is None:
         return None, stored
-    batch.select(*LEDGER_CHANGE.fieldNames()).write.mode("overwrite").parquet(os.path.join(log_root, f"batch={nxt}"))
+    write_next(batch.select(*LEDGER_CHANGE.fieldNames()), os.path.join(log_root, f"batch={nxt}"), version=1)
     flags = ch.compact(batch.where(F.col("change_object_type") == "TRANSACTION"))
     state = ch.apply_changes(stored, flags, payloads, at).select(*TXN_COLUMNS)
     return int(nxt), write_next(state, txn_root, version=int(nxt))
@@ -165,14 +165,12 @@ def conform_fetched_transactions(spark: SparkSession, data_dir: str) -> DataFram
     their reason to a quarantine; the result lists every fetched row with
     ``valid`` and ``reason``.
     """
-    from tallyfold.io import work_path
+    from tallyfold.io import fresh_path
     from tallyfold.operators.mutations import conform_transactions
 
     fetched = table(spark, data_dir, "ledger_txn_fetch")
     checked = conform_transactions(fetched, TXN_PAYLOAD_COLUMNS)
     key = state_root(spark, "x", data_dir).rsplit("/", 1)[-1]
-    checked.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(
-        work_path(spark, "conformed", "ledger_txn_fetch", key)
-    )
-    checked.where("NOT valid").write.mode("overwrite").parquet(work_path(spark, "quarantine", "ledger_txn_fetch", key))
+    checked.where("valid").drop("valid", "reason").write.parquet(fresh_path(spark, "conformed", "ledger_txn_fetch", key))
+    checked.where("NOT valid").write.parquet(fresh_path(spark, "quarantine", "ledger_txn_fetch", key))
     return checked.select("id", "fetched_at", "valid", "reason")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import month_start
-from tallyfold.io import bounded_broadcast, table, work_path
+from tallyfold.io import bounded_broadcast, fresh_path, table
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.operators import hierarchy as h
 from tallyfold.operators import rates as r
@@ -81,7 +81,7 @@ def publish_partitioned(df: DataFrame, path: str, month_col: str, order_col: str
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(part, F.date_format(F.col(month_col), "yyyy-MM"))
     ranged = keyed.repartitionByRange(n, part, *( [order_col] if order_col else [] ))
-    ranged.write.mode("overwrite").partitionBy(part).parquet(path)
+    ranged.write.mode("errorifexists").partitionBy(part).parquet(path)
     return spark.read.schema(df.schema.add(part, "string")).parquet(path).select(*cols)
 
 
@@ -232,7 +232,7 @@ def expenses_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def expenses_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the expense mart, partitioned by operation month."""
     return publish_partitioned(
-        expenses_frame(spark, data_dir), work_path(spark, "marts", "expenses"), "operation_date", "transaction_id"
+        expenses_frame(spark, data_dir), fresh_path(spark, "marts", "expenses"), "operation_date", "transaction_id"
     )
 
 
@@ -270,7 +270,7 @@ def expenses_by_month_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the monthly subtree spend mart, partitioned by month."""
     return publish_partitioned(
         expenses_by_month_frame(spark, data_dir),
-        work_path(spark, "marts", "expenses_by_month"),
+        fresh_path(spark, "marts", "expenses_by_month"),
         "oper_month",
         "budget_family_id",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def upsert_points(spark: SparkSession, points: DataFrame, root: str, quarantine:
     # re-running a batch replaces its rejects instead of repeating them.
     newest = points.agg(F.max("fetched_at")).first()[0]
     batch = newest.strftime("%Y%m%dT%H%M%S") if newest else "empty"
-    cpi_ops.rejects(points).write.mode("overwrite").parquet(f"{quarantine}/batch={batch}")
+    cpi_ops.rejects(points).write.parquet(f"{quarantine}/batch={batch}/run={uuid.uuid4().hex[:12]}")
     incoming = cpi_ops.flatten(points)
     stored = read_current(spark, root, STORED_INDEX)
     both = incoming if stored is None else stored.unionByName(incoming)

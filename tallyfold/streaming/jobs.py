@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import ntz_lit
-from tallyfold.io import read_current, source_key, state_root, versions, work_path, write_next
+from tallyfold.io import read_current, source_key, state_root, version_paths, versions, work_path, write_next
 from tallyfold.operators import changes as ch
 from tallyfold.plans import diary as diary_plans
 from tallyfold.plans import ledger as ledger_plans
@@ -91,10 +91,11 @@ def stream_append_quotes(spark: SparkSession, data_dir: str, lateness: dt.timede
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        earlier = [v for v in versions(s, sink) if v < batch_id + 1]
+        done = version_paths(s, sink)
+        earlier = [p for v, p in sorted(done.items()) if v < batch_id + 1]
         stored = None
         if earlier:
-            stored = s.read.schema(FX_QUOTE).parquet(*[os.path.join(sink, f"v={v}") for v in earlier])
+            stored = s.read.schema(FX_QUOTE).parquet(*earlier)
         first = batch.groupBy(*QUOTE_KEYS).agg(F.min("id").alias("id"))
         fresh = batch.join(first, QUOTE_KEYS + ["id"], "left_semi")
         if stored is not None:
@@ -105,7 +106,7 @@ def stream_append_quotes(spark: SparkSession, data_dir: str, lateness: dt.timede
         write_next(fresh.select(*FX_QUOTE.fieldNames()), sink, version=batch_id + 1)
 
     run_available(landed_stream(spark, data_dir, "fx_quote"), handle, _checkpoint(spark, "quotes", data_dir))
-    return spark.read.schema(FX_QUOTE).parquet(os.path.join(sink, "v=*"))
+    return spark.read.schema(FX_QUOTE).parquet(*version_paths(spark, sink).values())
 
 
 # --- ledger ---------------------------------------------------------------
