@@ -35,24 +35,44 @@ BUCKET_BYTES, HELD, SHARD_SIGNS = 24 << 20, 1 << 20, 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Fields of a segment: marker, hash of its bytes, row, document, first window, windows, and whether it is settled.
 SEGMENT = {"marker": "<u8", "content": "<u8", "row": "<i8", "doc": "<i8", "start": "<u4", "windows": "<u4", "state": "u1"}
+EACH = ["marker", "content", "start", "windows", "state"]
 REPEATED, OPEN, SPLIT = 1, 0, 2
+ZSTD = pa.Codec("zstd", compression_level=1)
 PACKED = "bucket int, data binary"
 
 Segments = dict[str, np.ndarray]
 
 
 def pack(rows: Segments) -> bytes:
-    return b"".join(rows[c].astype(t).tobytes() for c, t in SEGMENT.items())
+    """Segments in row order, compressed with all first bytes of a field before all second ones.
+
+    Row and document are stored once for each run of equal values.
+    """
+    order = np.lexsort((rows["start"], rows["row"]))
+    row = rows["row"][order]
+    first = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else np.zeros(0, np.int64)
+    runs = [np.diff(np.append(first, len(row))).astype("<i8"), row[first], rows["doc"][order[first]]]
+    fields = [*runs, *(rows[c][order].astype(SEGMENT[c]) for c in EACH)]
+    planes = [np.ascontiguousarray(f).view(np.uint8).reshape(len(f), -1).T.tobytes() for f in fields]
+    raw = np.array([len(first), len(row)], "<i8").tobytes() + b"".join(planes)
+    return len(raw).to_bytes(8, "little") + ZSTD.compress(raw, asbytes=True)
 
 
 def unpack(parts: list[bytes]) -> Segments:
     """The segments of all parts."""
-    size, out = sum(np.dtype(t).itemsize for t in SEGMENT.values()), {c: [] for c in SEGMENT}
-    for data in parts:
-        n, at = len(data) // size, 0
-        for c, t in SEGMENT.items():
-            out[c].append(np.frombuffer(data, t, n, at))
-            at += n * np.dtype(t).itemsize
+    out = {c: [] for c in SEGMENT}
+    for part in parts:
+        data = np.frombuffer(ZSTD.decompress(part[8:], int.from_bytes(part[:8], "little"), asbytes=True), np.uint8)
+        runs, n = data[:16].view("<i8").tolist()
+        at, fields = 16, []
+        for size, kind in [(runs, "<i8")] * 3 + [(n, SEGMENT[c]) for c in EACH]:
+            width = np.dtype(kind).itemsize
+            fields.append(np.ascontiguousarray(data[at : at + size * width].reshape(width, size).T).view(kind).reshape(size))
+            at += size * width
+        out["row"].append(np.repeat(fields[1], fields[0]))
+        out["doc"].append(np.repeat(fields[2], fields[0]))
+        for c, field in zip(EACH, fields[3:], strict=True):
+            out[c].append(field)
     return {c: np.concatenate(v) if v else np.zeros(0, SEGMENT[c]) for c, v in out.items()}
 
 
@@ -106,7 +126,7 @@ def segments(texts: list[bytes], rows: np.ndarray, docs: np.ndarray) -> Segments
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams[:n] * power[:n])])
     inverse = np.cumprod(np.full(n + 1, np.uint64(pow(int(_MIX), -1, 2**64)), np.uint64))
     content = mixed((sums[np.minimum(stop + width - 1, n)] - sums[at]) * inverse[at] + (stop - at).astype(np.uint64))
-    return {"marker": least[at], "content": content, "row": rows[text], "doc": docs[text], "start": at - firsts[text], "windows": stop - at, "state": np.zeros(len(at), np.uint8)}
+    return {"marker": least[at] >> np.uint64(32), "content": content >> np.uint64(16), "row": rows[text], "doc": docs[text], "start": at - firsts[text], "windows": stop - at, "state": np.zeros(len(at), np.uint8)}
 
 
 def settle(rows: Segments) -> Segments:
@@ -254,6 +274,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             bucket = (mixed(every["marker"]) % np.uint64(buckets)).astype(np.int32)
             for b in np.unique(bucket[alive]):
                 own = np.flatnonzero(alive & (bucket == b))
+                own = own[np.lexsort((every["start"][own], every["row"][own]))]  # as pack() puts them
                 yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([pack(take(every, own))], pa.binary()), pa.array([b"".join(found[k] for k in own)], pa.binary())], ["bucket", "data", "bytes"])
             if len(repeated["row"]):
                 b = int(mixed(repeated["row"][:1].astype(np.uint64))[0] % np.uint64(buckets))
