@@ -19,31 +19,33 @@ PACKED = 7
 class Shard:
     """The sorted suffixes of a collection of strings, and its transform.
 
-    Signs are byte values plus one; 0 ends a string. Equal suffixes are in the order of their strings.
+    Signs are bytes of UTF-8 text plus one, which fit a byte; 0 ends a string. Equal suffixes are in the order of their strings.
     """
 
     def __init__(self, data: np.ndarray, lengths: np.ndarray, depth: int):
         ends = np.cumsum(lengths + 1) - 1
-        signs = np.zeros(int(lengths.sum()) + len(lengths), np.uint16)
+        signs = np.zeros(int(lengths.sum()) + len(lengths), np.uint8)
         inside = np.ones(len(signs), bool)
         inside[ends] = False
-        signs[inside] = data.astype(np.uint16) + 1
+        signs[inside] = data + np.uint8(1)
         left = np.repeat(ends, lengths + 1) - np.arange(len(signs))  # signs up to the end of the string
         padded = np.pad(signs, (0, PACKED)).astype(np.uint64)
         key = np.zeros(len(signs), np.uint64)
         for k in range(PACKED):
             key = (key << np.uint64(9)) | np.where(left >= k, padded[k : k + len(signs)], np.uint64(0))
-        known = PACKED
-        while True:
-            self.order = np.argsort(key, kind="stable")
-            if known >= depth:
-                break
+        self.order, known = np.argsort(key, kind="stable"), PACKED
+        while known < depth:
+            new = np.diff(key[self.order], prepend=~key[self.order[:1]]) != 0
             ranks = np.empty(len(key), np.uint64)
-            ranks[self.order] = np.cumsum(np.diff(key[self.order], prepend=key[self.order[:1]]) != 0) + 1
-            later = np.where(left >= known, np.pad(ranks, (0, known))[known:], np.uint64(0))
-            key = (ranks << np.uint64(32)) | later
+            ranks[self.order] = np.cumsum(new)
+            tied = np.flatnonzero(~new | ~np.append(new[1:], True))  # only these are still to be told apart
+            at = self.order[tied]
+            later = np.where(left[at] >= known, ranks[np.minimum(at + known, len(key) - 1)], np.uint64(0))
+            key = ranks << np.uint64(32)
+            key[at] |= later
+            self.order[tied] = at[np.argsort(key[at], kind="stable")]
             known *= 2
-        before = np.concatenate([[0], signs[:-1]]).astype(np.uint16)
+        before = np.append(np.uint8(0), signs[:-1])
         self.strings, self.transform = len(lengths), before[self.order]
 
 
@@ -53,13 +55,17 @@ def repeated_strings(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.nd
     Suffixes are numbered by their place in the shards put one after another.
     """
     sizes = [len(s.order) for s in shards]
+    number = np.arange(len(shards), dtype=np.uint8 if len(shards) < 256 else np.uint16)
     read = np.concatenate([s.transform for s in shards])
-    ends = np.repeat(np.arange(len(shards), dtype=np.uint16), [s.strings for s in shards])
-    interleave = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
+    ends = np.repeat(number, [s.strings for s in shards])
+    interleave = np.repeat(number, sizes)
     block = np.zeros(len(read), np.int32)
     signs = np.empty_like(read)
     for _ in range(depth):
-        signs[np.argsort(interleave, kind="stable")] = read
+        if len(shards) > 1:
+            signs[np.argsort(interleave, kind="stable")] = read
+        else:
+            signs = read
         order = np.argsort(signs, kind="stable")
         interleave, block, by_sign = interleave[order], block[order], signs[order]
         interleave[: len(ends)] = ends

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.io import checkpointed
@@ -40,6 +40,12 @@ REPEATED, OPEN, SPLIT = 1, 0, 2
 ZSTD = pa.Codec("zstd", compression_level=1)
 PACKED = "bucket int, data binary"
 
+
+def whole_text() -> Column:
+    """The text of a document; null is empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 Segments = dict[str, np.ndarray]
 
 
@@ -150,14 +156,14 @@ def shared_windows(strings: list[bytes], rows: Segments) -> Segments:
         shards.append(Shard(np.frombuffer(b"".join(strings[first:end]), np.uint8), lengths[first:end], WINDOW))
         first = end
     places, block = repeated_strings(shards, WINDOW)
-    string = np.searchsorted(bounds, places, side="right")
+    string = np.repeat(np.arange(len(strings), dtype=np.int32), lengths + 1)[places]
     offset = places - (bounds - lengths - 1)[string]
     whole = offset < rows["windows"][string]
     string, offset, block = string[whole], offset[whole], block[whole]
     doc = rows["doc"][string]
-    least = np.full(int(block.max(initial=0)) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, block, doc)
-    hit = doc > least[block]
+    first = np.flatnonzero(np.diff(block, prepend=-1))
+    least = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(block))))
+    hit = doc > least
     out = take(rows, string[hit])
     out["start"] = out["start"] + offset[hit]
     out["windows"], out["state"] = np.ones(hit.sum(), np.uint32), np.full(hit.sum(), REPEATED, np.uint8)
@@ -183,11 +189,12 @@ def together(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.repartition(min(buckets, 20_000), "bucket").sortWithinPartitions("bucket")
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
-    """``row, spans``: for rows with repeated passages, pairs of first byte and end as little-endian 32-bit integers.
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``_row, spans``: for rows with repeated passages, pairs of first byte and end as little-endian 32-bit integers.
 
-    ``rows`` has ``row, doc, text``; the row's number must depend on document and text.
+    ``docs`` has ``doc_id, text`` and ``_row``, a number that depends on both.
     """
+    rows = docs.select(F.col("_row").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), whole_text().alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 8
 
@@ -295,11 +302,13 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     schema = "row long, spans binary, opened binary"
     compared = together(rows.mapInArrow(cut, PACKED), buckets).mapInArrow(compare, PACKED)
     settled = checkpointed(together(compared, buckets).mapInArrow(by_row, schema))
-    found = rows.join(settled.where("opened is not null").select("row", "opened"), "row").select("text", "opened").mapInArrow(strings, "bucket int, data binary, bytes binary")
+    opened = settled.where("opened is not null").select(F.col("row").alias("_row"), "opened")
+    # All columns of the documents go along, so that Spark shuffles them once for this join and the caller's.
+    found = docs.join(opened, "_row").select(*docs.columns, "opened").mapInArrow(strings, "bucket int, data binary, bytes binary")
     windows = together(found, buckets).mapInArrow(merge, PACKED)
     late = together(windows, buckets).mapInArrow(by_row, schema)
     spans = settled.select("row", "spans").unionByName(late.select("row", "spans"))
-    return spans.where(F.octet_length("spans") > 0).groupBy("row").agg(F.collect_list("spans").alias("spans"))
+    return spans.where(F.octet_length("spans") > 0).groupBy(F.col("row").alias("_row")).agg(F.collect_list("spans").alias("_spans"))
 
 
 def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
@@ -311,10 +320,8 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
     """
     added = "kept binary, n_bytes long, n_removed long, n_spans long"
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    row = F.xxhash64(F.lit(1), "doc_id", text)
-    rows = docs.select(row.alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), text.alias("text"))
-    spans = repeated_spans(rows)
+    numbered = docs.withColumn("_row", F.xxhash64(F.lit(1), "doc_id", whole_text()))
+    spans = repeated_spans(numbered)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -332,11 +339,11 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes() if len(pairs) else data)
                 counts.append((len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
             new = [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], [*batch.schema.names[:-1], "kept", "n_bytes", "n_removed", "n_spans"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new], [*batch.schema.names[:-2], "kept", "n_bytes", "n_removed", "n_spans"])
 
-    placed = docs.withColumn("_row", row).join(spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans")), "_row", "left")
+    placed = numbered.join(spans, "_row", "left")
     schema = docs.withColumns({c.split()[0]: F.lit(None).cast(c.split()[1]) for c in added.split(", ")}).schema
-    return placed.select(*docs.columns, "_spans").mapInArrow(cut, schema)
+    return placed.select(*docs.columns, "_row", "_spans").mapInArrow(cut, schema)
 
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
