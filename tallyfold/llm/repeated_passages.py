@@ -29,8 +29,10 @@ from tallyfold.llm.bwt import Shard, repeated_strings
 WINDOW, GRAM = 50, 20
 #: Segments of one marker above which each window is looked up by itself.
 COMMON = 5_000
-#: Bytes of text for each bucket of markers; segments that a task holds before it sends them; signs of one shard.
-BUCKET_BYTES, HELD, SHARD_SIGNS = 24 << 20, 1 << 20, 1 << 20
+#: Bytes of text for each bucket of markers, and segments that a task holds before it sends them.
+BUCKET_BYTES, HELD = 16 << 20, 1 << 19
+#: Signs of one shard, and those of the shards merged at once, which are more only where one marker has more.
+SHARD_SIGNS, MERGED_SIGNS = 1 << 18, 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Fields of a segment: marker, hash of its bytes, row, document, first window, windows, and whether it is settled.
@@ -294,8 +296,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             if live:
                 rows_, joined = unpack([parts[k] for k in live]), b"".join(data[k] for k in live)
                 size = rows_["windows"].astype(np.int64) + WINDOW - 1
-                ends = np.cumsum(size)
-                out.append(shared_windows([joined[a:b] for a, b in zip((ends - size).tolist(), ends.tolist(), strict=True)], rows_))
+                start = np.cumsum(size) - size
+                order = np.argsort(rows_["marker"], kind="stable")
+                marker, signs = rows_["marker"][order], np.cumsum(size[order] + 1)
+                first = 0
+                while first < len(order):  # a merge takes whole markers
+                    last = int(np.searchsorted(signs, (signs[first - 1] if first else 0) + MERGED_SIGNS))
+                    end = int(np.searchsorted(marker, marker[min(last, len(order) - 1)], side="right"))
+                    own = order[first:end]
+                    out.append(shared_windows([joined[a : a + n] for a, n in zip(start[own].tolist(), size[own].tolist(), strict=True)], take(rows_, own)))
+                    first = end
             every = {c: np.concatenate([o[c] for o in out]) for c in SEGMENT}
             yield from deal(every, (mixed(every["row"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int32))
 
