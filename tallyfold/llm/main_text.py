@@ -11,8 +11,8 @@ and what a page marks as its article is never judged by other pages.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -119,8 +119,7 @@ def blocks(html: str | None) -> tuple[list[tuple[str, str, bool]], dict[str, lis
 
 
 def _hash(text: str) -> int:
-    data = text.encode("utf-8", "surrogatepass")
-    return zlib.crc32(data) << 32 | zlib.adler32(data)
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), signed=True)
 
 
 def host(url: str) -> Column:
