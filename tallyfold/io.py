@@ -87,7 +87,8 @@ def source_key(data_dir: str) -> str:
     """A short stable name for a landing folder, so state of different sources never mixes."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if ":" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def state_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -99,8 +100,7 @@ def version_paths(spark: SparkSession, root: str) -> dict[int, str]:
     """Completely written versions under ``root``: version number -> folder.
 
     A version folder is ``v=<n>.<attempt>``; only folders with a ``_SUCCESS``
-    marker count, and attempts of one version hold the same rows, so any one
-    of them stands for it.
+    marker count, and of several attempts at one version the latest stands.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -108,12 +108,14 @@ def version_paths(spark: SparkSession, root: str) -> dict[int, str]:
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return {}
-    out: dict[int, str] = {}
+    found: dict[int, tuple[int, str]] = {}
     for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.setdefault(int(name[2:].split(".", 1)[0]), st.getPath().toString())
-    return out
+        name, done = st.getPath().getName(), jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        if name.startswith("v=") and fs.exists(done):
+            attempt = (fs.getFileStatus(done).getModificationTime(), st.getPath().toString())
+            version = int(name[2:].split(".", 1)[0])
+            found[version] = max(attempt, found.get(version, attempt))
+    return {version: attempt[1] for version, attempt in found.items()}
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
@@ -129,20 +131,20 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(paths[max(paths)]).select(*schema.fieldNames())
 
 
-def write_next(df: DataFrame, root: str, version: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
+def write_next(df: DataFrame, root: str, version: int | None = None, partition_by: list[str] | None = None, again: bool = False) -> DataFrame:
     """Write ``df`` as a new version under ``root`` and return it read back.
 
     Nothing is ever overwritten or removed: each write goes to a new attempt
     folder ``v=<n>.<attempt>``, and only folders with a ``_SUCCESS`` marker
     count, so a reader never sees a half-written state and a failed or
     retried write leaves the previous state current. A version that is
-    already complete is not written again.
+    already complete is not written again, unless ``again`` asks for it.
     """
     spark = df.sparkSession
     done = version_paths(spark, root)
     if version is None:
         version = (max(done) + 1) if done else 1
-    if version in done:
+    if version in done and not again:
         return spark.read.schema(df.schema).parquet(done[version]).select(*df.columns)
     path = os.path.join(root, f"v={version}.{uuid.uuid4().hex[:12]}")
     writer = df.write.mode("errorifexists")

@@ -23,8 +23,10 @@ DEFAULT_AS_OF = dt.date(2022, 12, 31)
 
 def _ratio(num: Column, den: Column, scale: int = 2, precision: int = 10) -> Column:
     """``num / den`` rounded half away from zero; NULL for a zero or NULL divisor."""
-    q = F.when(den != 0, num / den)
-    return F.round(q, scale).cast(f"decimal({precision},{scale})")
+    # In hundredths and whole numbers, because a decimal quotient would be rounded once more on its way.
+    n, d = ((x * 100).cast("decimal(14,0)") for x in (num, den))
+    units = F.call_function("div", n * F.lit(2 * 10**scale).cast("decimal(12,0)") + d, d * 2)
+    return F.when(den != 0, units.cast("decimal(20,0)") / F.lit(10**scale).cast("decimal(12,0)")).cast(f"decimal({precision},{scale})")
 
 
 def cross_rates(quotes: DataFrame, target: str = TARGET, scale: int = 2) -> DataFrame:

@@ -27,7 +27,7 @@ def event_days(events: DataFrame, key: str, ts: str) -> DataFrame:
 
 def key_calendar(days: DataFrame, key: str, through: dt.date) -> DataFrame:
     """One row per key and day from the key's first event day through ``through``."""
-    first = days.groupBy(key).agg(F.min("day").alias("d0"))
+    first = days.groupBy(key).agg(F.min("day").alias("d0")).where(F.col("d0") <= F.lit(through))
     return first.select(key, F.explode(F.sequence("d0", F.lit(through))).alias("day")).where(
         F.col("day") <= F.lit(through)
     )
@@ -77,8 +77,8 @@ def monthly_year_over_year(events: DataFrame, key: str = "user_id", ts: str = "s
     months = (
         days.groupBy(key, F.trunc("day", "month").alias("month")).agg(F.count("*").alias("event_days"))
     )
-    first = months.groupBy(key).agg(F.min("month").alias("m0"))
     last = F.lit(through.replace(day=1))
+    first = months.groupBy(key).agg(F.min("month").alias("m0")).where(F.col("m0") <= last)
     cal = first.select(
         key, "m0", F.explode(F.sequence("m0", last, F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
@@ -112,7 +112,7 @@ def event_streaks_as_logged(
     Columns: ``user_id, ts, headache_streak, headless_streak`` and the event columns.
     """
     ev = events.where(F.col(ts).isNotNull()).withColumn("_day", F.to_date(ts))
-    first = ev.groupBy(key).agg(F.min(ts).alias("t0"))
+    first = ev.groupBy(key).agg(F.min(ts).alias("t0")).where(F.to_date("t0") <= F.lit(as_of))
     cal = first.select(
         key, "t0", F.explode(F.sequence(F.to_date("t0"), F.lit(as_of))).alias("_day")
     ).where(F.col("_day").cast("timestamp_ntz") >= F.col("t0")).drop("t0")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
-from tallyfold.io import fresh_path, read_current, source_key, state_root, table, work_path, write_next
+from tallyfold.io import read_current, state_root, table, work_path, write_next
 from tallyfold.operators import diary as d
 from tallyfold.operators import streaks as s
 
@@ -40,14 +39,16 @@ def load_batch(
     if stored is None or not use_watermark:
         batch = landed
     else:
-        batch = d.since_watermark(landed, d.watermarks(stored))
+        # From each user's newest answer on, and whatever was fetched again later than its stored entry.
+        stored_at = stored.select(*d.ENTRY_KEYS, F.col("fetched_at").alias("stored_at"))
+        late = landed.join(stored_at, d.ENTRY_KEYS).where("fetched_at > stored_at").select(*landed.columns)
+        batch = d.since_watermark(landed, d.watermarks(stored)).select(*landed.columns).unionByName(late).distinct()
     checked = d.with_declared(d.parse_answers(batch))
     bad = checked.where(F.col("declared").isNull() | (F.size("unknown_keys") > 0))
     newest = landed.agg(F.max("fetched_at")).first()[0]
     tag = newest.strftime("%Y%m%dT%H%M%S") if newest else "empty"
-    bad.select(
-        "poll_name", "poll_id", "user_id", "poll_ts", "answers", "fetched_at", "unknown_keys"
-    ).write.parquet(f"{rejects_dir}/batch={tag}/run={uuid.uuid4().hex[:12]}")
+    rejected = bad.select("poll_name", "poll_id", "user_id", "poll_ts", "answers", "fetched_at", "unknown_keys")
+    write_next(rejected, f"{rejects_dir}/batch={tag}", version=1)  # a batch that comes again adds nothing
     incoming = d.merge_fetches(batch)
     merged = incoming if stored is None else d.merge_into(stored, incoming)
     # One folder per poll (``poll_name=...``), every answer kept as text.
@@ -77,7 +78,7 @@ def diary_route(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = table(spark, data_dir, "diary_entry").withColumn(
         "target", F.when(F.col("poll_name").isin(list(d.POLL_FIELDS)), F.col("poll_name")).otherwise(F.lit("_rejected"))
     )
-    landed.write.partitionBy("target").parquet(fresh_path(spark, "routed", "diary_entry", source_key(data_dir)))
+    write_next(landed, state_root(spark, "routed_diary_entry", data_dir), partition_by=["target"])
     return routed
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import ntz_lit
-from tallyfold.io import read_current, state_root, table, versions, write_next
+from tallyfold.io import read_current, state_root, table, version_paths, versions, write_next
 from tallyfold.operators import changes as ch
 from tallyfold.schemas import LEDGER_CHANGE, LEDGER_TXN, TXN_PAYLOAD_COLUMNS
 
@@ -45,6 +45,8 @@ def changes_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct changes newer than the stored cursor, with the cursor to advance to."""
     _, batch = current_batch(spark, data_dir)
     nxt = batch.agg(F.max("revision_id")).first()[0]
+    if nxt is not None:  # the cursor is the version of the changes that it covers
+        write_next(batch.select(*LEDGER_CHANGE.fieldNames()), state_root(spark, "selected_changes", data_dir), version=int(nxt))
     return batch.select(*LEDGER_CHANGE.fieldNames(), F.lit(nxt).cast("bigint").alias("next_cursor"))
 
 
@@ -54,18 +56,18 @@ def compact_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.compact(batch)
 
 
-def apply_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_ledger_changes(spark: SparkSession, data_dir: str, at: dt.datetime = LOAD_TIME) -> DataFrame:
     """The transaction table after applying the current batch with fetched payloads."""
-    _, batch = current_batch(spark, data_dir)
+    _, batch = current_batch(spark, data_dir, at)
     flags = ch.compact(batch.where(F.col("change_object_type") == "TRANSACTION"))
     return ch.apply_changes(
-        table(spark, data_dir, "ledger_txn"), flags, table(spark, data_dir, "ledger_txn_fetch"), LOAD_TIME
+        table(spark, data_dir, "ledger_txn"), flags, table(spark, data_dir, "ledger_txn_fetch"), at
     ).select(*TXN_COLUMNS)
 
 
-def ledger_load_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_load_mode(spark: SparkSession, data_dir: str, at: dt.datetime = LOAD_TIME) -> DataFrame:
     """Full or incremental: full without a cursor or when the newest load is 30+ days old."""
-    return ch.load_mode(table(spark, data_dir, "ledger_change"), LOAD_TIME, 30)
+    return ch.load_mode(table(spark, data_dir, "ledger_change"), at, 30)
 
 
 def full_reload(snapshot: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -77,7 +79,7 @@ def full_reload(snapshot: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def ledger_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_full_load(spark: SparkSession, data_dir: str, at: dt.datetime = LOAD_TIME) -> DataFrame:
     """Reload the transaction table from the source's complete snapshot.
 
     The snapshot is the source's current records: every stored transaction
@@ -87,16 +89,32 @@ def ledger_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     scheduled load itself decides on a full reload, the reload becomes the
     stored state that later incremental loads continue from.)
     """
-    return full_load_into(spark, data_dir, state_root(spark, "ledger_txn_full", data_dir))
+    return full_load_into(spark, data_dir, state_root(spark, "ledger_txn_full", data_dir), at)
 
 
-def full_load_into(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    txn = table(spark, data_dir, "ledger_txn").where(F.col("tombstone").isNull())
+def full_load_into(spark: SparkSession, data_dir: str, root: str, at: dt.datetime) -> DataFrame:
+    """Write the source's live transactions as the newest state, also where no revision is newer than the last load's."""
+    _, batch = current_batch(spark, data_dir, at)
+    deleted = ch.compact(batch.where(F.col("change_object_type") == "TRANSACTION")).where("is_deleted").select(F.col("object_id").alias("id"), "is_new")
     fetched = ch.latest_payloads(table(spark, data_dir, "ledger_txn_fetch")).select(*TXN_PAYLOAD_COLUMNS)
-    snapshot = txn.select(*TXN_PAYLOAD_COLUMNS).join(fetched.select("id"), "id", "left_anti").unionByName(fetched)
+    txn = table(spark, data_dir, "ledger_txn").where(F.col("tombstone").isNull())
+    kept = txn.select(*TXN_PAYLOAD_COLUMNS).join(fetched.select("id").unionByName(deleted.select("id")), "id", "left_anti")
+    # The source still has a deleted transaction only if it was created anew.
+    snapshot = kept.unionByName(fetched.join(deleted.where("not is_new").select("id"), "id", "left_anti"))
     cursor = table(spark, data_dir, "ledger_change").agg(F.max("revision_id")).first()[0]
-    state = full_reload(snapshot, LOAD_TIME).select(*TXN_COLUMNS)
-    return write_next(state, root, version=int(cursor if cursor is not None else 0)).select(*TXN_COLUMNS)
+    state = full_reload(snapshot, at).select(*TXN_COLUMNS)
+    return write_next(state, root, version=int(cursor or 0), again=True).select(*TXN_COLUMNS)
+
+
+def stored_change_log(spark: SparkSession, log_root: str) -> DataFrame:
+    """The distinct changes that earlier loads have applied."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(log_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = [x.getPath().toString() for x in fs.listStatus(root)] if fs.exists(root) else []
+    paths = [p for b in batches for p in version_paths(spark, b).values()]
+    log = spark.read.schema(LEDGER_CHANGE).parquet(*paths) if paths else spark.createDataFrame([], LEDGER_CHANGE)
+    return log.distinct()
 
 
 def incremental_step(
@@ -115,13 +133,17 @@ def incremental_step(
     nxt = batch.agg(F.max("revision_id")).first()[0]
     if nxt is None:
         return None, stored
-    write_next(batch.select(*LEDGER_CHANGE.fieldNames()), os.path.join(log_root, f"batch={nxt}"), version=1)
     flags = ch.compact(batch.where(F.col("change_object_type") == "TRANSACTION"))
     state = ch.apply_changes(stored, flags, payloads, at).select(*TXN_COLUMNS)
-    return int(nxt), write_next(state, txn_root, version=int(nxt))
+    # A late part of an earlier landing gets the newest version again. A stop before the log
+    # is written makes the next load apply the same changes once more, which changes nothing.
+    version = max(int(nxt), _current_version(spark, txn_root))
+    state = write_next(state, txn_root, version=version, again=True)
+    write_next(batch.select(*LEDGER_CHANGE.fieldNames()), os.path.join(log_root, f"batch={nxt}"))
+    return version, state
 
 
-def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_incremental_load(spark: SparkSession, data_dir: str, at: dt.datetime = LOAD_TIME) -> DataFrame:
     """The whole scheduled ledger load, returning the next transaction table.
 
     Reads the stored state (or, the first time, the landed table and the
@@ -135,15 +157,15 @@ def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     log = table(spark, data_dir, "ledger_change")
     stored = read_current(spark, txn_root, LEDGER_TXN)
     if stored is None:
-        stored, cursor = table(spark, data_dir, "ledger_txn"), ch.stored_cursor(log, LOAD_TIME)
+        stored, cursor = table(spark, data_dir, "ledger_txn"), ch.stored_cursor(log, at)
     else:
         cursor = _current_version(spark, txn_root)
-    mode = ch.load_mode(log.where(F.col("revision_id") <= F.lit(cursor)), LOAD_TIME).first()["mode"]
+    mode = ch.load_mode(log.where(F.col("revision_id") <= F.lit(cursor)), at).first()["mode"]
     if mode == "full":
-        return full_load_into(spark, data_dir, txn_root)
+        return full_load_into(spark, data_dir, txn_root, at)
     batch = ch.changes_since(log, cursor)
     _, state = incremental_step(
-        spark, stored, batch, table(spark, data_dir, "ledger_txn_fetch"), LOAD_TIME, txn_root, log_root
+        spark, stored, batch, table(spark, data_dir, "ledger_txn_fetch"), at, txn_root, log_root
     )
     return state.select(*TXN_COLUMNS)
 
@@ -165,12 +187,10 @@ def conform_fetched_transactions(spark: SparkSession, data_dir: str) -> DataFram
     their reason to a quarantine; the result lists every fetched row with
     ``valid`` and ``reason``.
     """
-    from tallyfold.io import fresh_path
     from tallyfold.operators.mutations import conform_transactions
 
     fetched = table(spark, data_dir, "ledger_txn_fetch")
     checked = conform_transactions(fetched, TXN_PAYLOAD_COLUMNS)
-    key = state_root(spark, "x", data_dir).rsplit("/", 1)[-1]
-    checked.where("valid").drop("valid", "reason").write.parquet(fresh_path(spark, "conformed", "ledger_txn_fetch", key))
-    checked.where("NOT valid").write.parquet(fresh_path(spark, "quarantine", "ledger_txn_fetch", key))
+    write_next(checked.where("valid").drop("valid", "reason"), state_root(spark, "conformed_txn_fetch", data_dir))
+    write_next(checked.where("NOT valid"), state_root(spark, "rejected_txn_fetch", data_dir))
     return checked.select("id", "fetched_at", "valid", "reason")

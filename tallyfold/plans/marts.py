@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import month_start
-from tallyfold.io import bounded_broadcast, fresh_path, table
+from tallyfold.io import bounded_broadcast, state_root, table, version_paths, write_next
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.operators import hierarchy as h
 from tallyfold.operators import rates as r
@@ -31,6 +31,9 @@ from tallyfold.plans.staging import stage_currencies, stage_transactions
 EXPENSE = "EXPENSE_CATEGORY"
 INCOME = "INCOME_SOURCE"
 LEVEL_COLUMNS = [f"cat_lev{i}_name" for i in range(1, h.LEVELS + 1)]
+# Tasks that write one month of a published mart.
+MONTH_TASKS = 8
+
 EXPENSES_COLUMNS = CONVERTED_COLUMNS + [
     "amount_in_usd_adjusted",
     "category_name",
@@ -67,22 +70,26 @@ def build_groups(closure: DataFrame, mapping: DataFrame) -> DataFrame:
     return h.inherit_group(closure, mapping)
 
 
-def publish_partitioned(df: DataFrame, path: str, month_col: str, order_col: str | None = None) -> DataFrame:
-    """Write ``df`` as a table partitioned by month and return the written table.
+def publish_partitioned(df: DataFrame, root: str, month_col: str, spread_col: str) -> DataFrame:
+    """Write ``df`` as the next version of a table partitioned by month, and return it read back.
 
-    Rows are range-partitioned by (month, ``order_col``) first, so each task
-    writes one contiguous slice of months: about one file per task and
-    month boundary instead of one per task and month, and a busy month is
-    still split over several tasks.
+    Rows are dealt out by month and a few buckets of ``spread_col``, so that a
+    busy month is written by several tasks and no month by all of them.
     """
-    cols = df.columns
-    part = "_month"
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn(part, F.date_format(F.col(month_col), "yyyy-MM"))
-    ranged = keyed.repartitionByRange(n, part, *( [order_col] if order_col else [] ))
-    ranged.write.mode("errorifexists").partitionBy(part).parquet(path)
-    return spark.read.schema(df.schema.add(part, "string")).parquet(path).select(*cols)
+    month = F.date_format(F.col(month_col), "yyyy-MM")
+    spread = F.pmod(F.xxhash64(spread_col), F.lit(MONTH_TASKS))
+    return write_next(df.withColumn("_month", month).repartition("_month", spread), root, partition_by=["_month"]).select(*df.columns)
+
+
+def published_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The newest complete version of a published mart, ``expenses`` or ``expenses_by_month``."""
+    paths = version_paths(spark, mart_root(spark, data_dir, name))
+    return spark.read.parquet(paths[max(paths)]).drop("_month") if paths else None
+
+
+def mart_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder with the versions of one published mart."""
+    return state_root(spark, f"mart_{name}", data_dir)
 
 
 # --- queries over landed tables ------------------------------------------
@@ -232,7 +239,7 @@ def expenses_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def expenses_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the expense mart, partitioned by operation month."""
     return publish_partitioned(
-        expenses_frame(spark, data_dir), fresh_path(spark, "marts", "expenses"), "operation_date", "transaction_id"
+        expenses_frame(spark, data_dir), mart_root(spark, data_dir, "expenses"), "operation_date", "transaction_id"
     )
 
 
@@ -246,11 +253,10 @@ def build_expenses_by_month(converted: DataFrame, closure: DataFrame, groups: Da
     pre = converted.groupBy(
         "budget_family_id", month.alias("oper_month"), F.col("budget_object_id").alias("node_id")
     ).agg(F.sum(F.abs("amount_usd")).alias("s"))
-    bridge = h.self_inclusive_bridge(closure, groups)
     return (
-        pre.join(bridge, "node_id", "inner")
+        pre.join(h.subtree_labels(closure, groups), "node_id")
         .groupBy("budget_family_id", "oper_month", "category_name", "category_depth")
-        .agg(F.sum("s").alias("amount_in_usd"))
+        .agg(F.sum(F.col("s") * F.col("copies")).alias("amount_in_usd"))
     )
 
 
@@ -270,7 +276,7 @@ def expenses_by_month_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the monthly subtree spend mart, partitioned by month."""
     return publish_partitioned(
         expenses_by_month_frame(spark, data_dir),
-        fresh_path(spark, "marts", "expenses_by_month"),
+        mart_root(spark, data_dir, "expenses_by_month"),
         "oper_month",
         "budget_family_id",
     )

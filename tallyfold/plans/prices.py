@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +26,10 @@ def upsert_points(spark: SparkSession, points: DataFrame, root: str, quarantine:
     points writes an identical state.
     """
     # One quarantine folder per landed batch (named by its newest fetch), so
-    # re-running a batch replaces its rejects instead of repeating them.
+    # running a batch again adds no rejects.
     newest = points.agg(F.max("fetched_at")).first()[0]
     batch = newest.strftime("%Y%m%dT%H%M%S") if newest else "empty"
-    cpi_ops.rejects(points).write.parquet(f"{quarantine}/batch={batch}/run={uuid.uuid4().hex[:12]}")
+    write_next(cpi_ops.rejects(points), f"{quarantine}/batch={batch}", version=1)
     incoming = cpi_ops.flatten(points)
     stored = read_current(spark, root, STORED_INDEX)
     both = incoming if stored is None else stored.unionByName(incoming)

@@ -171,12 +171,12 @@ def currency_exposure_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, window_months: int = 24) -> DataFrame:
+def monthly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, window_months: int | None = None) -> DataFrame:
     """Forecast each family's monthly dollar spend for the next ``horizon`` months.
 
     Per family, the monthly spend series (months without spending count as
     zero, from the family's first to its last month) is fitted with a
-    least-squares line over its last ``window_months`` months, using Spark's
+    least-squares line over its last ``window_months`` months (all by default), using Spark's
     ``regr_slope`` / ``regr_intercept`` aggregates; the forecast extends the
     line, floored at zero. ``baseline_usd`` is the mean of the last three
     months, a naive forecast to compare against.
@@ -198,7 +198,7 @@ def monthly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3,
         F.coalesce(F.col("spend"), F.lit(0.0)).alias("spend"),
         F.months_between("month", "m1").cast("int").alias("x"),
     )
-    recent = series.where(F.col("x") > -window_months)
+    recent = series if window_months is None else series.where(F.col("x") > -window_months)
     fit = recent.groupBy("budget_family_id", "m1").agg(
         F.regr_slope("spend", "x").alias("slope"),
         F.regr_intercept("spend", "x").alias("intercept"),

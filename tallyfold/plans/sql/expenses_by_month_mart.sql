@@ -1,15 +1,17 @@
 -- Monthly absolute dollar spend of every expense category's subtree.
-WITH cl AS ({expense_category_closure}),
-g AS ({category_groups}),
-t AS ({convert_to_usd}),
-bridge AS (
-  SELECT cl.id AS node_id,
-         CASE WHEN cl.ancestor_id = -1 THEN cl.name ELSE cl.ancestor_name END AS category_name,
-         CASE WHEN cl.ancestor_id = -1 THEN md.depth ELSE ad.depth END AS category_depth
-  FROM cl JOIN g md ON cl.id = md.expense_category_id AND cl.depth = md.depth
-  LEFT JOIN g ad ON cl.ancestor_id = ad.expense_category_id
+WITH spend AS (
+  SELECT budget_family_id, budget_object_id AS id, date_trunc('month', operation_date) AS oper_month, sum(abs(amount_usd)) AS usd
+  FROM ({convert_to_usd}) GROUP BY ALL
+),
+known AS (SELECT expense_category_id AS id, name, depth, count(*) AS copies FROM ({category_groups}) GROUP BY ALL),
+shown AS (
+  SELECT id, name, depth, copies FROM known
+  UNION ALL
+  SELECT known.id, above.ancestor_name, upper.depth, known.copies * coalesce(upper.copies, 1)
+  FROM known
+  JOIN ({expense_category_closure}) above ON above.id = known.id AND above.ancestor_id <> -1
+  LEFT JOIN known upper ON upper.id = above.ancestor_id
 )
-SELECT t.budget_family_id, date_trunc('month', t.operation_date) AS oper_month,
-       b.category_name, b.category_depth, sum(abs(t.amount_usd)) AS amount_in_usd
-FROM t JOIN bridge b ON t.budget_object_id = b.node_id
-GROUP BY 1, 2, 3, 4
+SELECT budget_family_id, oper_month, name AS category_name, depth AS category_depth, sum(usd * copies) AS amount_in_usd
+FROM spend JOIN shown USING (id)
+GROUP BY ALL

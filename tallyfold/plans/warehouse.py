@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.io import source_key, table, work_path
+from tallyfold.io import table
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.operators import diary as d
 from tallyfold.operators import hierarchy as h
@@ -69,11 +69,11 @@ def _summary(models: list[tuple[str, str, DataFrame]]) -> DataFrame:
 def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staged and intermediate models as views, the marts as stored tables.
 
-    Views: ``stg_transaction``, ``stg_currency``, ``stg_expense_category``,
-    ``stg_income_source``, ``stg_change_record``, ``stg_x_change_rate``,
-    ``stg_cpi``, ``int_x_change_rate``, ``int_transaction_in_usd``,
-    ``int_expense_category_ancestors``, ``int_expense_category_with_group``,
-    ``int_expense_category_with_hierarchy``, ``int_cpi`` and the diary views.
+    Views: ``ledger_transactions``, ``family_currencies``, ``expense_categories``,
+    ``income_sources``, ``change_feed``, ``stored_quotes``,
+    ``price_index``, ``dollar_rates``, ``dollar_transactions``,
+    ``category_closure``, ``category_groups``,
+    ``category_levels``, ``labelled_price_index`` and the diary views.
     Tables (partitioned by month): ``expenses``, ``expenses_by_month``.
     Returns one row per published model with its kind and row count.
     """
@@ -87,39 +87,40 @@ def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = m.build_groups(closure, table(spark, data_dir, "category_group_map")).cache()
     levels = h.flatten_levels(paths, groups)
     daily = m.build_daily_rates(quotes).cache()
-    converted = m.convert_currency_frame(txn, cur, daily).cache()
+    converted = m.convert_currency_frame(txn, cur, daily)
     entries = d.merge_fetches(table(spark, data_dir, "diary_entry"))
     views = [
-        ("stg_transaction", st.stage_transactions(txn)),
-        ("stg_currency", st.stage_currencies(cur)),
-        ("stg_expense_category", st.stage_categories(cats, m.EXPENSE, "expense_category_id")),
-        ("stg_income_source", st.stage_categories(cats, m.INCOME, "income_source_id")),
-        ("stg_change_record", st.stage_change_log(table(spark, data_dir, "ledger_change"))),
-        ("stg_x_change_rate", st.stage_quotes(quotes)),
-        ("stg_cpi", index),
-        ("int_x_change_rate", daily),
-        ("int_transaction_in_usd", converted),
-        ("int_expense_category_ancestors", closure),
-        ("int_expense_category_with_group", groups),
-        ("int_expense_category_with_hierarchy", levels),
-        ("int_cpi", cpi_ops.label(index, table(spark, data_dir, "cpi_code"))),
-        ("stg_headache_log", d.stage_headache(entries)),
-        ("stg_headache_log_ext", d.stage_headache(entries, extended=True)),
-        ("stg_morning_log", d.stage_morning(entries)),
-        ("stg_pill_log", d.stage_pill(entries)),
+        ("ledger_transactions", st.stage_transactions(txn)),
+        ("family_currencies", st.stage_currencies(cur)),
+        ("expense_categories", st.stage_categories(cats, m.EXPENSE, "expense_category_id")),
+        ("income_sources", st.stage_categories(cats, m.INCOME, "income_source_id")),
+        ("change_feed", st.stage_change_log(table(spark, data_dir, "ledger_change"))),
+        ("stored_quotes", st.stage_quotes(quotes)),
+        ("price_index", index),
+        ("dollar_rates", daily),
+        ("dollar_transactions", converted),
+        ("category_closure", closure),
+        ("category_groups", groups),
+        ("category_levels", levels),
+        ("labelled_price_index", cpi_ops.label(index, table(spark, data_dir, "cpi_code"))),
+        ("headache_entries", d.stage_headache(entries)),
+        ("headache_entries_extended", d.stage_headache(entries, extended=True)),
+        ("morning_entries", d.stage_morning(entries)),
+        ("pill_entries", d.stage_pill(entries)),
     ]
     for name, df in views:
         df.createOrReplaceTempView(name)
-    key = source_key(data_dir)
     expenses = m.publish_partitioned(
         m.build_expenses(converted, levels, cpi_ops.inflation_factors(index)),
-        work_path(spark, "published", key, "expenses"),
+        m.mart_root(spark, data_dir, "expenses"),
         "operation_date",
+        "transaction_id",
     )
     by_month = m.publish_partitioned(
         m.build_expenses_by_month(converted, closure, groups),
-        work_path(spark, "published", key, "expenses_by_month"),
+        m.mart_root(spark, data_dir, "expenses_by_month"),
         "oper_month",
+        "budget_family_id",
     )
     expenses.createOrReplaceTempView("expenses")
     by_month.createOrReplaceTempView("expenses_by_month")
@@ -138,13 +139,13 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     row per model with its row count.
     """
     published = publish_models(spark, data_dir)
-    events = spark.table("stg_headache_log").unionByName(
-        spark.table("stg_headache_log_ext").select(*spark.table("stg_headache_log").columns)
+    events = spark.table("headache_entries").unionByName(
+        spark.table("headache_entries_extended").select(*spark.table("headache_entries").columns)
     )
     streaks = s.daily_streaks(events)
     logged = s.event_streaks_as_logged(events)
-    streaks.createOrReplaceTempView("int_headaches_daily_streaks")
-    logged.createOrReplaceTempView("int_headaches_with_streak")
+    streaks.createOrReplaceTempView("headache_daily_streaks")
+    logged.createOrReplaceTempView("headache_event_streaks")
     return published.unionByName(
-        _summary([("int_headaches_daily_streaks", "view", streaks), ("int_headaches_with_streak", "view", logged)])
+        _summary([("headache_daily_streaks", "view", streaks), ("headache_event_streaks", "view", logged)])
     )

@@ -55,7 +55,7 @@ def fiat_quotes_after_watermark(
     the largest stored id, in (day, code) order, so they never collide.
     Columns: ``id, ts, base_currency_code, currency_code, rate``.
     """
-    cand = rates_unpivot(wide).join(F.broadcast(wanted.distinct()), "currency_code", "left_semi")
+    cand = rates_unpivot(wide).join(wanted.distinct(), "currency_code", "left_semi")
     fiat = stored.where(F.col("base_currency_code") == FIAT_BASE)
     if per_currency:
         marks = fiat.groupBy("currency_code").agg(F.to_date(F.max("ts")).alias("mark"))
@@ -65,12 +65,12 @@ def fiat_quotes_after_watermark(
             "currency_code", (F.lit(newest.date()) if newest else F.lit(None).cast("date")).alias("mark")
         )
     start = F.lit(first_fact_day - dt.timedelta(days=1)) if first_fact_day else F.lit(None).cast("date")
-    kept = cand.join(F.broadcast(marks), "currency_code", "left").where(
+    kept = cand.join(marks, "currency_code", "left").where(
         F.when(F.col("mark").isNotNull(), F.col("day") > F.col("mark")).otherwise(F.col("day") >= start)
     )
     best = kept.groupBy("day", "currency_code").agg(F.max_by("text", "source_file").alias("text"))
     max_id = stored.agg(F.max("id")).first()[0] or 0
-    codes = sorted(r[0] for r in wanted.distinct().collect())
+    codes = [c for c in wide.columns if c not in ("source_file", "Date")]  # the feed's own order, whatever is in use
     code_index = F.array_position(F.array(*[F.lit(c) for c in codes]), F.col("currency_code")) - 1
     epoch = dt.date(1970, 1, 1)
     new_id = (
@@ -111,16 +111,17 @@ def candles_flatten(pages: DataFrame, after: dt.datetime | None = None) -> tuple
     rejects = parsed.where(~F.coalesce(ok, F.lit(False))).select(
         "currency_code", "page", F.coalesce(F.col("_p.Message"), F.lit("bad page")).alias("reason")
     )
-    candles = parsed.where(ok).select("currency_code", F.explode("_p.Data.Data").alias("c"))
+    candles = parsed.where(ok).select("currency_code", F.explode("_p.Data.Data").alias("c")).where(F.col("c.close") != 0)
     quotes = candles.select(
         epoch_seconds_to_ntz(F.col("c.time")).alias("ts"),
         F.lit(CRYPTO_BASE).alias("base_currency_code"),
         "currency_code",
         F.round(F.col("c.close").cast("decimal(20,6)"), 2).cast("decimal(10,2)").alias("rate"),
-    ).where(F.col("rate") != 0)
+    )
     if after is not None:
         quotes = quotes.where(F.col("ts") > ntz_lit(after))
-    return quotes.dropDuplicates(["ts", "currency_code"]), rejects
+    # Of a day with several closes, the highest is kept, whatever order they arrive in.
+    return quotes.groupBy("ts", "base_currency_code", "currency_code").agg(F.max("rate").alias("rate")), rejects
 
 
 def _zip_rows_schema(columns: list[str]) -> StructType:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import ntz_lit
-from tallyfold.io import read_current, source_key, state_root, version_paths, versions, work_path, write_next
+from tallyfold.io import checkpointed, read_current, source_key, state_root, version_paths, work_path, write_next
 from tallyfold.operators import changes as ch
 from tallyfold.plans import diary as diary_plans
 from tallyfold.plans import ledger as ledger_plans
@@ -25,14 +25,12 @@ from tallyfold.plans import prices
 from tallyfold.schemas import FX_QUOTE, LEDGER_CHANGE, LEDGER_TXN, RAW_TABLES
 
 
-def landed_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over one landed table's Parquet files in ``data_dir``."""
-    return (
-        spark.readStream.schema(RAW_TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
-    )
+def landed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A file stream over one landed table in ``data_dir``, in single files or folders of part files.
+
+    What has landed since the last run comes as one micro-batch.
+    """
+    return spark.readStream.schema(RAW_TABLES[name]).parquet(os.path.join(data_dir, f"{name}*.parquet"))
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -118,9 +116,9 @@ def stream_ledger_changes(spark: SparkSession, data_dir: str, at: dt.datetime =
     The stored state starts from the landed transaction table and the cursor
     of changes landed before ``at``. Within a micro-batch, each landing
     (rows sharing ``last_modified``) is applied in order with its landing
-    time as load time; revisions at or below the stored cursor are skipped,
-    so a retried micro-batch or a restarted stream never applies a landing
-    twice.
+    time as load time. Revisions that the stored log already has are skipped,
+    so a retried micro-batch or a restarted stream applies nothing twice, and
+    a late file of an earlier landing loses nothing.
     """
     txn_root = state_root(spark, "ledger_txn_stream", data_dir)
     log_root = state_root(spark, "ledger_change_log_stream", data_dir)
@@ -133,17 +131,16 @@ def stream_ledger_changes(spark: SparkSession, data_dir: str, at: dt.datetime =
         stored = read_current(s, txn_root, LEDGER_TXN)
         if stored is None:
             stored = s.read.schema(LEDGER_TXN).parquet(base_path)
-            cursor = ch.stored_cursor(s.read.schema(LEDGER_CHANGE).parquet(log_path), at)
-        else:
-            cursor = versions(s, txn_root)[-1]
-        fresh = ch.changes_since(batch, cursor).cache()
+        # The landed transaction table already holds everything up to this cursor.
+        cursor = ch.stored_cursor(s.read.schema(LEDGER_CHANGE).parquet(log_path), at)
+        applied = ledger_plans.stored_change_log(s, log_root).select("revision_id").distinct()
+        fresh = checkpointed(ch.changes_since(batch, cursor).join(applied, "revision_id", "left_anti"))
         payloads = s.read.schema(RAW_TABLES["ledger_txn_fetch"]).parquet(payloads_path)
         # Landings are few per micro-batch; each is applied as one batch.
         landings = [r[0] for r in fresh.select("last_modified").distinct().orderBy("last_modified").collect()]
         for landed_at in landings:
             one = fresh.where(F.col("last_modified") == ntz_lit(landed_at))
             _, stored = ledger_plans.incremental_step(s, stored, one, payloads, landed_at, txn_root, log_root)
-        fresh.unpersist()
 
     run_available(landed_stream(spark, data_dir, "ledger_change"), handle, _checkpoint(spark, "ledger", data_dir))
     current = read_current(spark, txn_root, LEDGER_TXN)

@@ -181,16 +181,15 @@ def test_full_reload_is_the_live_snapshot_stamped_once(spark, small_dir):
     rows = out.collect()
     assert {r.tombstone for r in rows} == {None}
     assert {r.last_modified for r in rows} == {ledger.LOAD_TIME}
-    live = table(spark, small_dir, "ledger_txn").where(F.col("tombstone").isNull()).select("id")
-    fetched = table(spark, small_dir, "ledger_txn_fetch").select("id")
-    assert sorted(r.id for r in rows) == sorted(r.id for r in live.unionByName(fetched).distinct().collect())
+    live = ledger.apply_ledger_changes(spark, small_dir).where(F.col("tombstone").isNull())
+    assert sorted(r.id for r in rows) == sorted(r.id for r in live.select("id").collect())
 
 
 def test_published_models_match_their_jobs(spark, small_dir):
     summary = {r.model: r.rows for r in warehouse.publish_models(spark, small_dir).collect()}
     assert summary["expenses_by_month"] == marts.expenses_by_month_frame(spark, small_dir).count()
-    assert summary["int_expense_category_ancestors"] == marts.expense_category_closure(spark, small_dir).count()
-    assert spark.sql("SELECT count(*) FROM stg_transaction").first()[0] == summary["stg_transaction"]
+    assert summary["category_closure"] == marts.expense_category_closure(spark, small_dir).count()
+    assert spark.sql("SELECT count(*) FROM ledger_transactions").first()[0] == summary["ledger_transactions"]
     assert str(spark.sql("SELECT minor_to_major(12345)").first()[0]) == "123.45"
 
 
