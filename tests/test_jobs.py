@@ -182,7 +182,12 @@ def test_full_reload_is_the_live_snapshot_stamped_once(spark, small_dir):
     assert {r.tombstone for r in rows} == {None}
     assert {r.last_modified for r in rows} == {ledger.LOAD_TIME}
     live = ledger.apply_ledger_changes(spark, small_dir).where(F.col("tombstone").isNull())
-    assert sorted(r.id for r in rows) == sorted(r.id for r in live.select("id").collect())
+    found, expected = {r.id for r in rows}, {r.id for r in live.select("id").collect()}
+    assert len(found) == len(rows) and expected <= found
+    # Beyond the incremental load it has what the source holds but the feed only ever reported as updated.
+    stored = {r.id for r in table(spark, small_dir, "ledger_txn").select("id").collect()}
+    fetched = {r.id for r in table(spark, small_dir, "ledger_txn_fetch").select("id").collect()}
+    assert found - expected <= fetched - stored
 
 
 def test_published_models_match_their_jobs(spark, small_dir):
