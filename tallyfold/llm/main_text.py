@@ -137,17 +137,16 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             rows = set()
-            for k, (name, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)):
+            for copy, name, html in zip(*(batch[c].to_pylist() for c in ("copy", "host", "html")), strict=True):
                 found, layout = blocks(html)
-                rows |= {(k, name, path, True, _hash(text)) for path, text, in_article in found if not in_article}
+                rows |= {(copy, name, path, True, _hash(text)) for path, text, in_article in found if not in_article}
                 open_paths = {path for path, _, in_article in found if not in_article}
-                rows |= {(k, name, path, False, _hash(" ".join(layout.get(path, ())))) for path in open_paths}
-            columns = list(zip(*rows, strict=True))[1:] or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_(), pa.int64()), strict=True)], ["host", "path", "is_text", "hash"])
+                rows |= {(copy, name, path, False, _hash(" ".join(layout.get(path, ())))) for path in open_paths}
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.int64()), strict=True)], ["copy", "host", "path", "is_text", "hash"])
 
-    distinct = pages.select("host", "html", F.xxhash64("host", "html").alias("copy"))
-    first = distinct.groupBy("copy").agg(F.first("host").alias("host"), F.first("html").alias("html")).select("host", "html")
-    rows = first.mapInArrow(features, "host string, path string, is_text boolean, hash long")
+    numbered = pages.select(F.xxhash64("host", "html").alias("copy"), "host", "html")
+    rows = numbered.mapInArrow(features, "copy long, host string, path string, is_text boolean, hash long").distinct()
     seen = rows.groupBy("host", "path", "is_text", "hash").agg(F.count(F.lit(1)).alias("n"))
     on = F.sum(F.when(~F.col("is_text"), F.col("n")))  # one layout a page
     branch = seen.groupBy("host", "path").agg(

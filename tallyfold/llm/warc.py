@@ -275,7 +275,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to archives, read them back, and report each page's record."""
     path = fresh_path(spark, "warc")
-    write_warc(page_records(read(spark, sf_dir, "pages")), path)
+    write_warc(page_records(read(spark, sf_dir, "pages")), path, "gzip")
     own = F.col("record_type") == "response"
 
     def page(c: str) -> Column:
