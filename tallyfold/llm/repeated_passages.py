@@ -51,6 +51,15 @@ def whole_text() -> Column:
 Segments = dict[str, np.ndarray]
 
 
+def squeeze(raw: bytes) -> bytes:
+    """Compressed bytes after their full length."""
+    return len(raw).to_bytes(8, "little") + ZSTD.compress(raw, asbytes=True)
+
+
+def expand(data: bytes) -> bytes:
+    return ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def pack(rows: Segments) -> bytes:
     """Segments in row order, compressed with all first bytes of a field before all second ones.
 
@@ -63,14 +72,14 @@ def pack(rows: Segments) -> bytes:
     fields = [*runs, *(rows[c][order].astype(SEGMENT[c]) for c in EACH)]
     planes = [np.ascontiguousarray(f).view(np.uint8).reshape(len(f), -1).T.tobytes() for f in fields]
     raw = np.array([len(first), len(row)], "<i8").tobytes() + b"".join(planes)
-    return len(raw).to_bytes(8, "little") + ZSTD.compress(raw, asbytes=True)
+    return squeeze(raw)
 
 
 def unpack(parts: list[bytes]) -> Segments:
     """The segments of all parts."""
     out = {c: [] for c in SEGMENT}
     for part in parts:
-        data = np.frombuffer(ZSTD.decompress(part[8:], int.from_bytes(part[:8], "little"), asbytes=True), np.uint8)
+        data = np.frombuffer(expand(part), np.uint8)
         runs, n = data[:16].view("<i8").tolist()
         at, fields = 16, []
         for size, kind in [(runs, "<i8")] * 3 + [(n, SEGMENT[c]) for c in EACH]:
@@ -155,16 +164,15 @@ def shared_windows(strings: list[bytes], rows: Segments) -> Segments:
     shards, bounds, first = [], np.cumsum(lengths + 1), 0
     while first < len(strings):
         end = max(first + 1, int(np.searchsorted(bounds, (bounds[first - 1] if first else 0) + SHARD_SIGNS)))
-        shards.append(Shard(np.frombuffer(b"".join(strings[first:end]), np.uint8), lengths[first:end], WINDOW))
+        shards.append(Shard(np.frombuffer(b"".join(strings[first:end]), np.uint8), lengths[first:end]))
         first = end
-    places, block = repeated_strings(shards, WINDOW)
+    owner = np.repeat(np.unique(rows["doc"], return_inverse=True)[1].astype(np.int32), lengths + 1)
+    places, block = repeated_strings(shards, WINDOW, owner)
     string = np.repeat(np.arange(len(strings), dtype=np.int32), lengths + 1)[places]
     offset = places - (bounds - lengths - 1)[string]
-    whole = offset < rows["windows"][string]
-    string, offset, block = string[whole], offset[whole], block[whole]
     doc = rows["doc"][string]
     first = np.flatnonzero(np.diff(block, prepend=-1))
-    least = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(block))))
+    least = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(block)))) if len(first) else doc
     hit = doc > least
     out = take(rows, string[hit])
     out["start"] = out["start"] + offset[hit]
@@ -284,7 +292,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for b in np.unique(bucket[alive]):
                 own = np.flatnonzero(alive & (bucket == b))
                 own = own[np.lexsort((every["start"][own], every["row"][own]))]  # as pack() puts them
-                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([pack(take(every, own))], pa.binary()), pa.array([b"".join(found[k] for k in own)], pa.binary())], ["bucket", "data", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([pack(take(every, own))], pa.binary()), pa.array([squeeze(b"".join(found[k] for k in own))], pa.binary())], ["bucket", "data", "bytes"])
             if len(repeated["row"]):
                 b = int(mixed(repeated["row"][:1].astype(np.uint64))[0] % np.uint64(buckets))
                 yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([pack(repeated)], pa.binary()), pa.array([b""], pa.binary())], ["bucket", "data", "bytes"])
@@ -294,7 +302,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             live = [k for k, d in enumerate(data) if d]
             out = [unpack([p for p, d in zip(parts, data, strict=True) if not d])]
             if live:
-                rows_, joined = unpack([parts[k] for k in live]), b"".join(data[k] for k in live)
+                rows_, joined = unpack([parts[k] for k in live]), b"".join(expand(data[k]) for k in live)
                 size = rows_["windows"].astype(np.int64) + WINDOW - 1
                 start = np.cumsum(size) - size
                 order = np.argsort(rows_["marker"], kind="stable")
