@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ COMMON = 5_000
 #: Bytes of text for each bucket of markers, and segments that a task holds before it sends them.
 BUCKET_BYTES, HELD = 16 << 20, 1 << 19
 #: Signs of one shard, and those of the shards merged at once, which are more only where one marker has more.
-SHARD_SIGNS, MERGED_SIGNS = 1 << 18, 1 << 20
+SHARD_SIGNS, MERGED_SIGNS = 1 << 16, 1 << 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Fields of a segment: marker, hash of its bytes, row, document, first window, windows, and whether it is settled.
@@ -63,9 +64,12 @@ def expand(data: bytes) -> bytes:
 def pack(rows: Segments) -> bytes:
     """Segments in row order, compressed with all first bytes of a field before all second ones.
 
-    Row and document are stored once for each run of equal values.
+    Row and document are stored once for each run of equal values. Repeated segments are
+    never compared again, so they go without their hashes.
     """
     order = np.lexsort((rows["start"], rows["row"]))
+    live = rows["state"] != REPEATED
+    rows = rows | {c: np.where(live, rows[c], 0) for c in ("marker", "content")}
     row = rows["row"][order]
     first = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else np.zeros(0, np.int64)
     runs = [np.diff(np.append(first, len(row))).astype("<i8"), row[first], rows["doc"][order[first]]]
@@ -111,6 +115,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+@lru_cache(maxsize=1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rising powers of an odd number, and their inverses."""
+    return np.cumprod(np.full(size, _MIX, np.uint64)), np.cumprod(np.full(size, np.uint64(pow(int(_MIX), -1, 2**64)), np.uint64))
+
+
 def segments(texts: list[bytes], rows: np.ndarray, docs: np.ndarray) -> Segments:
     """The segments of all texts of at least WINDOW bytes."""
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -139,9 +149,8 @@ def segments(texts: list[bytes], rows: np.ndarray, docs: np.ndarray) -> Segments
     inside = (sizes[text] >= WINDOW) & (at < firsts[text] + sizes[text] - WINDOW + 1)
     at, stop, text = at[inside], stop[inside], text[inside]
     # Hash of a segment: its gram hashes times rising powers of an odd number, so that a difference of sums gives any part.
-    power = np.cumprod(np.full(n + 1, _MIX, np.uint64))
+    power, inverse = powers(1 << max(22, n.bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams[:n] * power[:n])])
-    inverse = np.cumprod(np.full(n + 1, np.uint64(pow(int(_MIX), -1, 2**64)), np.uint64))
     content = mixed((sums[np.minimum(stop + width - 1, n)] - sums[at]) * inverse[at] + (stop - at).astype(np.uint64))
     return {"marker": least[at] >> np.uint64(32), "content": content >> np.uint64(16), "row": rows[text], "doc": docs[text], "start": at - firsts[text], "windows": stop - at, "state": np.zeros(len(at), np.uint8)}
 
@@ -241,6 +250,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 common = np.repeat(np.add.reduceat(open_.astype(np.int64), new) > COMMON, size)
                 live["state"] = np.where(open_ & common, SPLIT, state).astype(np.uint8)
                 live = take(live, ~open_ | shared)
+            live["content"] = np.zeros_like(live["content"])  # from here on only bytes are compared
             out = {c: np.concatenate([every[c][done], live[c]]) for c in SEGMENT}
             yield from deal(out, (mixed(out["row"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int32))
 
