@@ -4,7 +4,8 @@ The pages of a host are merged into one tree: its branches are element paths,
 and each branch knows in how many pages it occurs, how its children are laid
 out, and which texts it holds. A branch that looks alike and says the same on
 most pages has little importance and is removed from every page. Branches that
-name their purpose, such as ``nav`` or ``class="comments"``, are removed as well,
+name their purpose, such as ``nav`` or ``class="comments"``, are removed as well
+unless a class, id or role alone would take the article or most of the text,
 and what a page marks as its article is never judged by other pages.
 """
 
@@ -23,6 +24,8 @@ from tallyfold.llm.base import read, slices
 
 #: Pages of a host that a branch must occur in before it is judged, and the importance below which it goes.
 LEAST_PAGES, LEAST_IMPORTANCE = 10, 0.3
+#: Characters from which text can be the main one although its element's name and an article elsewhere speak against it.
+LEAST_STORY = 200
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -39,34 +42,41 @@ PURPOSE = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 HEADER = frozenset(["header"])
+#: Those that say it of an article element.
+NO_ARTICLE = frozenset("ad ads comment comments promo related sponsored".split())
 #: Open elements that a new one of the same group closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_P = frozenset("address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 
 
-def purpose(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether an element is dropped for what it is, and its name in a path."""
+def purpose(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, str]:
+    """Whether an element is dropped for its tag, whether its names speak against it, and its name in a path."""
     words = {w.lower() for m in NAMED.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
-    header = not in_article and (tag == "header" or not words.isdisjoint(HEADER))
-    name = ".".join([tag, *sorted(words)[:4]])
-    return tag in DROPPED or header or tag not in ("html", "body", "article", "main") and not words.isdisjoint(PURPOSE) or tag == "article" and not words.isdisjoint({"comment", "comments", "ad", "ads", "related", "promo", "sponsored"}), name
+    against = {"article": NO_ARTICLE, "main": frozenset(), "html": frozenset(), "body": frozenset()}.get(tag, PURPOSE if in_article else PURPOSE | HEADER)
+    return tag in DROPPED or tag == "header" and not in_article, not words.isdisjoint(against), ".".join([tag, *sorted(words)[:4]])
 
 
 def blocks(html: str | None) -> tuple[list[tuple[str, str, bool]], dict[str, list[str]]]:
-    """Text blocks outside dropped branches (path, text, in an article), and the children of each path."""
+    """Text blocks outside dropped branches (path, text, in an article), and the children of each path.
+
+    An element whose names speak against it is dropped, unless it holds the longest article or main element, or most
+    of the text of the page or of that element: ``has-sidebar`` may name what surrounds the article.
+    """
     html = html or ""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, dropped, in an article
-    found: list[tuple[str, str, bool]] = []
+    # Elements with a telling name and article or main elements: length of text, those around it, named, an article.
+    noted: list[list] = []
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, dropped, noted elements around
+    read: list[tuple[str, bool, list[tuple[str, tuple[int, ...]]]]] = []
     layout: dict[str, list[str]] = {}
-    parts: list[str] = []
+    parts: list[tuple[str, tuple[int, ...]]] = []
+    total = 0
 
     def close_block() -> None:
-        text = " ".join("".join(parts).split())
-        if text:
+        if parts:
             k = len(stack) - 1
             while stack[k][0] in INLINE:
                 k -= 1
-            found.append((stack[k][1], text, stack[k][3]))
+            read.append((stack[k][1], any(noted[e][3] for e in stack[k][3]), parts.copy()))
         parts.clear()
 
     def pop_to(k: int) -> None:
@@ -79,7 +89,12 @@ def blocks(html: str | None) -> tuple[list[tuple[str, str, bool]], dict[str, lis
         m = TAG.search(html, at)
         stop = m.start() if m else end
         if stop > at and not stack[-1][2]:
-            parts.append(unescape(html[at:stop]))
+            text, around = unescape(html[at:stop]), stack[-1][3]
+            parts.append((text, around))
+            length = len(text.strip())
+            total += length
+            for e in around:
+                noted[e][0] += length
         if not m:
             break
         at = m.end()
@@ -101,20 +116,39 @@ def blocks(html: str | None) -> tuple[list[tuple[str, str, bool]], dict[str, lis
                     break
         if tag in VOID:
             if tag in ("br", "hr"):
-                parts.append(" ")
+                parts.append((" ", ()))
             continue
         if tag not in INLINE:
             close_block()
-        _, path, dropped, in_article = stack[-1]
-        drop, name = purpose(tag, m[3], in_article)
+        _, path, dropped, around = stack[-1]
+        drop, named, name = purpose(tag, m[3], any(noted[e][3] for e in around))
         if not dropped and tag not in INLINE:
             layout.setdefault(path, []).append(name)
         if tag in RAW:
             close = re.compile(f"</{tag}", re.I).search(html, at)
             at = close.start() if close else end
         if not m[3].endswith("/") or tag not in ("svg", "path"):
-            stack.append((tag, path if tag in INLINE else f"{path}/{name}", dropped or drop, in_article or tag in ("article", "main") and not drop))
+            dropped = dropped or drop
+            if not dropped and (named or tag in ("article", "main")):
+                noted.append([0, around, named, tag in ("article", "main")])
+                around = (*around, len(noted) - 1)
+            stack.append((tag, path if tag in INLINE else f"{path}/{name}", dropped, around))
     close_block()
+
+    longest = max((e for e, x in enumerate(noted) if x[3] and x[0]), key=lambda e: noted[e][0], default=None)
+    holding = () if longest is None else (longest, *noted[longest][1])
+
+    def most(length: int, around: tuple[int, ...]) -> bool:
+        if longest is None or longest in around:
+            return 2 * length > (total if longest is None else noted[longest][0])
+        return 2 * length > total and length >= LEAST_STORY
+
+    gone = {e for e, (length, around, named, _) in enumerate(noted) if named and e not in holding and not most(length, around)}
+    found = []
+    for path, in_article, pieces in read:
+        text = " ".join("".join(t for t, around in pieces if gone.isdisjoint(around)).split())
+        if text:
+            found.append((path, text, in_article))
     return found, layout
 
 

@@ -50,6 +50,20 @@ def test_main_text(spark):
     assert found == {1: "A & B One twothree Four five six a b 5 < 6", 2: "", 3: "", 4: "plain <text", 5: "a"}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="layout has-sidebar"><article>The whole story</article><div class="sidebar">Links</div></div>',
+        '<div class="no-comments"><main><p>The whole story</p></main></div><div class="comments"><article>Me!</article></div>',
+        '<main><div class="has-sidebar"><article>The whole story</article></div><div class="ad">Buy</div></main>',
+        '<article class="post no-comments">The whole story</article>',
+        '<body class="has-header"><div id="with-ads"><p>The whole <span class="ad">Buy</span>story</p></div>',
+    ],
+)
+def test_a_telling_name_around_the_article_does_not_drop_it(html):
+    assert " ".join(text for _, text, _ in main_text.blocks(html)[0]) == "The whole story"
+
+
 def test_branches_shared_by_a_host_are_removed(spark):
     rows = [(k, f"http://h/{k}", f"<body><div class='top'><p>Same words everywhere</p></div><div class='story'><p>Story number {k}</p></div></body>") for k in range(30)]
     found = main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
