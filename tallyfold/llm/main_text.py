@@ -3,10 +3,10 @@
 The pages of a host are merged into one tree: its branches are element paths,
 and each branch knows in how many pages it occurs, how its children are laid
 out, and which texts it holds. A branch that looks alike and says the same on
-most pages has little importance and is removed from every page. Branches that
-name their purpose, such as ``nav`` or ``class="comments"``, are removed as well
-unless a class, id or role alone would take the article or most of the text,
-and what a page marks as its article is never judged by other pages.
+most pages has little importance and is removed from every page; that a page
+marks a branch as its article is one more sign of importance. Branches that name
+their purpose, such as ``nav`` or ``class="comments"``, are removed as well unless
+a class, id or role alone would take the article or most of the text.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tallyfold.llm.base import read, slices
 
 #: Pages of a host that a branch must occur in before it is judged, and the importance below which it goes.
 LEAST_PAGES, LEAST_IMPORTANCE = 10, 0.3
+#: Importance that a branch outside the article needs, and the share of a branch's pages from which a single text goes.
+OUTSIDE_IMPORTANCE, NEARLY_ALL = 0.6, 0.9
 #: Characters from which text can be the main one although its element's name and an article elsewhere speak against it.
 LEAST_STORY = 200
 
@@ -156,66 +158,85 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), signed=True)
 
 
+def text_hash(path: str, text: str) -> int:
+    """A hash of a text at its place."""
+    return _hash(f"{path}\0{text}")
+
+
 def host(url: str) -> Column:
     """The host part of a URL, in lower case; empty where there is none."""
     return F.lower(F.coalesce(F.regexp_extract(F.col(url).cast("string"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1), F.lit("")))
 
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """``host, branches``: the paths of each host whose layout and texts hardly differ between its pages.
+def judged_branches(pages: DataFrame) -> DataFrame:
+    """``host, low, high, said``: what the pages of each host show about its branches, those inside articles too.
 
     Pages with equal html count once. The texts of a branch matter as far as they are rare: one found on n of m
-    pages has entropy log n / log m. Its layout matters as far as pages differ in it.
+    pages has entropy log n / log m. Its layout matters as far as pages differ in it. ``low`` and ``high`` are the
+    paths of little and of great importance, ``said`` the hashes of single texts that nearly all pages of a branch have.
     """
 
+    feature = pa.struct([("path", pa.string()), ("is_text", pa.bool_()), ("hash", pa.int64())])
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = set()
-            for copy, name, html in zip(*(batch[c].to_pylist() for c in ("copy", "host", "html")), strict=True):
+            rows = []
+            for html in batch["html"].to_pylist():
                 found, layout = blocks(html)
-                rows |= {(copy, name, path, True, _hash(text)) for path, text, in_article in found if not in_article}
-                open_paths = {path for path, _, in_article in found if not in_article}
-                rows |= {(copy, name, path, False, _hash(" ".join(layout.get(path, ())))) for path in open_paths}
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.int64()), strict=True)], ["copy", "host", "path", "is_text", "hash"])
+                texts = {(path, True, text_hash(path, text)) for path, text, _ in found}
+                rows.append(sorted(texts | {(path, False, _hash(" ".join(layout.get(path, ())))) for path, _, _ in texts}))
+            yield pa.RecordBatch.from_arrays([batch["copy"], batch["host"], pa.array(rows, pa.list_(feature))], ["copy", "host", "features"])
 
     numbered = pages.select(F.xxhash64("host", "html").alias("copy"), "host", "html")
-    rows = numbered.mapInArrow(features, "copy long, host string, path string, is_text boolean, hash long").distinct()
+    rows = numbered.mapInArrow(features, "copy long, host string, features array<struct<path:string,is_text:boolean,hash:long>>")
+    rows = rows.dropDuplicates(["copy"]).select("host", F.inline("features"))
     seen = rows.groupBy("host", "path", "is_text", "hash").agg(F.count(F.lit(1)).alias("n"))
     on = F.sum(F.when(~F.col("is_text"), F.col("n")))  # one layout a page
     branch = seen.groupBy("host", "path").agg(
         on.alias("m"),
         F.avg(F.when(F.col("is_text"), F.log("n"))).alias("text"),
         F.sum(F.when(~F.col("is_text"), F.col("n") * F.log("n"))).alias("layout"),
+        F.collect_list(F.when(F.col("is_text") & (F.col("n") >= LEAST_PAGES * NEARLY_ALL), F.struct("n", "hash"))).alias("common"),
     )
     branch = branch.where(F.col("m") >= LEAST_PAGES)
     text = 1 - F.col("text") / F.log("m")
     layout = 1 - F.col("layout") / (F.col("m") * F.log("m"))
-    return branch.where((text < LEAST_IMPORTANCE) & (layout < LEAST_IMPORTANCE)).groupBy("host").agg(F.collect_list("path").alias("branches"))
+    said = F.transform(F.filter("common", lambda t: t["n"] >= F.col("m") * NEARLY_ALL), lambda t: t["hash"])
+    branch = branch.select("host", "path", F.greatest(text, layout).alias("importance"), said.alias("said"))
+    return branch.groupBy("host").agg(
+        F.collect_list(F.when(F.col("importance") < LEAST_IMPORTANCE, F.col("path"))).alias("low"),
+        F.collect_list(F.when(F.col("importance") >= OUTSIDE_IMPORTANCE, F.col("path"))).alias("high"),
+        F.flatten(F.collect_list("said")).alias("said"),
+    )
+
+
+def main_blocks(found: list[tuple[str, str, bool]], low: set[str], high: set[str], said: set[int]) -> list[str]:
+    """The texts of a page's blocks that belong to its main text.
+
+    Where most of the text is in an article or main element, blocks outside it must be of great importance.
+    If nothing is left, the host's pages are copies of each other, and the text of the article stays.
+    """
+    inside = sum(len(text) for _, text, in_article in found if in_article)
+    marked = 2 * inside > sum(len(text) for _, text, _ in found)
+    kept = [text for path, text, in_article in found if (path in high if marked and not in_article else path not in low) and not (said and text_hash(path, text) in said)]
+    return kept or [text for _, text, in_article in found if in_article]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` of ``page_id, url, html``: the blocks of the article, joined by blanks.
+    """``page_id, url, text`` of ``page_id, url, html``: the blocks of the main text, joined by blanks.
 
-    Pages that mark an article or main part have the text of that part; others keep all branches
-    that their host's pages do not share. Null and empty html give empty text.
+    The pages of a host decide which branches and texts are important; an article or main element
+    is one more sign of it. Null and empty html give empty text.
     """
     pages = pages.select("page_id", "url", host("url").alias("host"), F.col("html").cast("string").alias("html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            texts = []
-            for html, branches in zip(batch["html"].to_pylist(), batch["branches"].to_pylist(), strict=True):
-                found, _ = blocks(html)
-                if any(in_article for _, _, in_article in found):
-                    kept = [text for _, text, in_article in found if in_article]
-                else:
-                    shared = tuple(f"{b}/" for b in branches or ())
-                    kept = [text for path, text, _ in found if not f"{path}/".startswith(shared)] if shared else [text for _, text, _ in found]
-                texts.append(" ".join(kept))
+            judged = zip(*(batch[c].to_pylist() for c in ("low", "high", "said")), strict=True)
+            texts = [" ".join(main_blocks(blocks(html)[0], *(set(j or ()) for j in js))) for html, js in zip(batch["html"].to_pylist(), judged, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    placed = pages.join(unimportant_branches(pages), "host", "left").select("page_id", "url", "html", "branches")
+    placed = pages.join(judged_branches(pages), "host", "left").select("page_id", "url", "html", "low", "high", "said")
     kind = dict(pages.dtypes)
     return placed.mapInArrow(run, f"page_id {kind['page_id']}, url {kind['url']}, text string")
 

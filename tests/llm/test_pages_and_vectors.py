@@ -70,6 +70,21 @@ def test_branches_shared_by_a_host_are_removed(spark):
     assert {r.text for r in found} == {f"Story number {k}" for k in range(30)}
 
 
+def test_articles_are_judged_by_the_other_pages_of_a_host(spark):
+    notice = "<p>Read this notice on every page</p>"
+    story = "This is the long and only story with the number"
+    layouts = {
+        "a": "<main><div>{notice}</div><p>{story} {k}</p></main>",
+        "b": "<main>{notice}<p>{story} {k}</p></main>",
+        "c": "<article>Teaser {k}</article><div><p>{story} {k}</p></div>",
+        "d": "<main><p>{story}</p></main>",
+    }
+    rows = [(k, f"http://{h}/{k}", html.format(notice=notice, story=story, k=k) + f"<!-- {k} -->") for h, html in layouts.items() for k in range(20)]
+    found = main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    wanted = {"a": "{story} {k}", "b": "{story} {k}", "c": "Teaser {k} {story} {k}", "d": "{story}"}
+    assert {r.url: r.text for r in found} == {f"http://{h}/{k}": text.format(story=story, k=k) for h, text in wanted.items() for k in range(20)}
+
+
 def test_nearest_codes_match_a_full_search(spark):
     rng = random.Random(3)  # made-up vectors, a third of them equal
     rows = [(k, [rng.gauss(0, 1) for _ in range(40)] if k % 3 else [1.0, -1.0] * 20) for k in range(300)]
