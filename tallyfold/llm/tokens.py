@@ -10,6 +10,7 @@ nothing), so the tokenizer itself runs only on new pieces.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable
 from unicodedata import is_normalized
@@ -22,6 +23,8 @@ CACHE_WORDS = 1_200_000
 END_ID = 2
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+#: A capital that a mark after it may turn into another letter; some such letters exist in lower case only.
+_MARKED = re.compile("[A-Z][\u0300-\U0010ffff]")
 #: Signs that a tokenizer splits from the letters before them.
 _SIGNS = ".,!?;:#$%&*|()[]{}\"-_/+="
 
@@ -78,9 +81,13 @@ class WordEncoder:
         out = []
         for text in texts:
             text = text or ""
-            if "<|" not in text:  # names of special tokens keep their case
+            special = "<|" in text  # names of special tokens keep their case
+            marked = not special and not text.isascii() and _MARKED.search(text)
+            if not special and not marked:
                 text = text.encode("utf-8", "surrogatepass").translate(_LOWER).decode("utf-8", "surrogatepass")
             pieces = text.replace("\n", " ").split(" ")
+            if marked:  # the tokenizer composes letters and marks before it lower-cases them
+                pieces = [p.lower() if p.isascii() else p for p in pieces]
             found = list(map(self.known.get, pieces))
             at = -1
             for _ in range(found.count(None)):

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyfold.llm import decontamination, near_duplicates, packing, quality, repeated_passages, sharding, token_files
-from tallyfold.llm.tokens import tokenizer_path
+from tallyfold.llm.tokens import encoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, source string, kept string, shard string"
 
@@ -96,6 +96,14 @@ def test_large_buckets_are_split_without_losing_links(docs, monkeypatch):
     assert sorted(map(str, near_duplicates.near_duplicate_classes(docs).collect())) == whole
 
 
+def test_capitals_with_marks_have_the_ids_of_the_tokenizer():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    # Made-up words with marks that compose with the small letter only, with both, and with neither.
+    texts = ["Plain H\u0331ava, T\u0308 W\u030a and J\u030c. HERE", "j\u030c h\u0331ava", "E\u0301T\u00c9 A\u0308 Q\u0301", "J\u030c J\u030cA <|x|> J\u030c"]
+    ids = [np.frombuffer(x, encoder(tokenizer_path()).dtype).tolist() for x in encoder(tokenizer_path()).encode(texts)]
+    assert ids == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     token_files.write_tokens(docs, str(tmp_path / "ids"), tokenizer_path())
