@@ -79,7 +79,8 @@ def _sampled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def shared_buckets(texts: DataFrame) -> DataFrame:
     """``text_id, keys``: the buckets in which a text meets others, from its sampled grams.
 
-    Buckets with the same texts are kept once. Large ones are replaced by those of pairs of grams.
+    Buckets with the same texts are kept once. Large ones are replaced by those of pairs of grams;
+    texts with a single gram have no pair and stay together in a bucket of their own.
     """
     members = texts.select("text_id", F.explode("keys").alias("key"))
 
@@ -90,7 +91,7 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
     sizes = checkpointed(alike(members))
     small = sizes.where(F.col("n") <= SPLIT).groupBy("n", "sum").agg(F.min("key").alias("key"))
     large = members.join(sizes.where(F.col("n") > SPLIT).select("key"), "key")
-    again = large.join(texts, "text_id").select("text_id", F.col("key").alias("first"), F.explode("keys").alias("second")).where("first != second")
+    again = large.join(texts, "text_id").select("text_id", F.col("key").alias("first"), F.size("keys").alias("grams"), F.explode("keys").alias("second")).where("first != second or grams = 1")
     again = again.select("text_id", F.xxhash64(F.least("first", "second"), F.greatest("first", "second")).alias("key")).distinct()
     split = alike(again).groupBy("n", "sum").agg(F.min("key").alias("key"))
     kept = members.join(small.select("key", "n"), "key").unionByName(again.join(split.select("key", "n"), "key"))

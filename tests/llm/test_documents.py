@@ -96,6 +96,13 @@ def test_large_buckets_are_split_without_losing_links(docs, monkeypatch):
     assert sorted(map(str, near_duplicates.near_duplicate_classes(docs).collect())) == whole
 
 
+def test_large_buckets_keep_texts_with_a_single_gram(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SPLIT", 5)
+    texts = ["again " * n for n in range(5, 15)] + ["two" + " " * n + "words" for n in range(1, 11)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in found} == {(k, k // 10 * 10, 9) for k in range(20)}
+
+
 def test_capitals_with_marks_have_the_ids_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(tokenizer_path())
     # Made-up words with marks that compose with the small letter only, with both, and with neither.
