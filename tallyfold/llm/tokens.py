@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 
@@ -67,7 +67,8 @@ class WordEncoder:
     def _learn(self, w: str) -> bytes:
         """Keep and return the ids of a new piece; letters followed by signs are two pieces put together."""
         base = w.rstrip(_SIGNS)
-        if base and base != w and base.isalpha():
+        # Some letters end in a mark once they are normalised and lower-cased, and marks go with the signs after them.
+        if base and base != w and base.isalpha() and (base.isascii() or normalize("NFC", base).lower()[-1].isalpha()):
             ids = b"".join(self.known.get(part) or self._learn(part) for part in (base, w[len(base) :]))
         else:
             ids = self._word(w)

@@ -111,6 +111,16 @@ def test_capitals_with_marks_have_the_ids_of_the_tokenizer():
     assert ids == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
 
 
+def test_every_letter_before_signs_has_the_ids_of_the_tokenizer():
+    tokenizer, words = Tokenizer.from_file(tokenizer_path()), encoder(tokenizer_path())
+    letters = [chr(c) for c in range(0x80, 0x30000) if chr(c).isalpha() and not 0x3400 < c < 0xD7A4 and c < 0x20000]
+    rng = random.Random(7)
+    texts = ["İSTANBUL BELEDİYESİ, ANKARA VALİSİ."]
+    texts += [" ".join(f"a{x}{rng.choice('.,!?;:#$%&*|()[]{}-_/+=')}" for x in letters[k : k + 500]) for k in range(0, len(letters), 500)]
+    for text, ids in zip(texts, words.encode(texts), strict=True):
+        assert np.frombuffer(ids, words.dtype).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     token_files.write_tokens(docs, str(tmp_path / "ids"), tokenizer_path())
