@@ -195,7 +195,8 @@ def whitened_components(vectors: DataFrame, key: str, vector: str, count: int =
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     shares = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
     return (
-        found.select("id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        found.select("id", deviation.alias("deviation"), "whitened")
+        .select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
         .select(
             F.col("id").alias(key),
             (F.col("at") + 1).alias("component"),
