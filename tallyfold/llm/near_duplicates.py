@@ -3,8 +3,9 @@
 A run samples about one gram of each text by a hash that all texts share, so
 similar texts often sample the same gram and meet in its bucket. Runs repeat,
 with new hashes, until a pair at the threshold is missed less often than the
-target recall allows. A bucket that a common gram has made large is split again
-on a second sampled gram. Buckets are then compared in full, pair by pair.
+target recall allows. In a bucket that a common gram has made large, each text goes on
+to a further gram, chosen by hashes that belong to the bucket. Buckets are then
+compared in full, pair by pair.
 
 Equal texts are compared once. Large buckets are counted, never listed: each
 text gets its number of links, and edges that keep its group connected.
@@ -25,8 +26,10 @@ from tallyfold.io import checkpointed
 from tallyfold.llm.base import read, slices
 
 GRAM, SIMILARITY, RECALL = 5, 0.8, 0.9999
-#: Texts of a bucket above which it is split on a second gram, and texts compared with each other at once.
-SPLIT, BLOCK = 1_000, 2_000
+#: Texts of a bucket above which it is split on a further gram, and how many further grams each of its texts tries.
+SPLIT, TRIES = 1_000, 2
+#: Texts of a bucket that are compared with each other at once, and the most grams that they have on average.
+BLOCK, BLOCK_GRAMS = 2_000, 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,30 +75,39 @@ def text_id(column: str = "text") -> Column:
 
 def _sampled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        keys = [sampled(grams(t)).view(np.int64) for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_id", "keys"])
+        found = [grams(t) for t in batch["text"].to_pylist()]
+        columns = [pa.array([sampled(f).view(np.int64) for f in found], pa.list_(pa.int64())), pa.array([len(f) for f in found], pa.int64())]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], *columns], ["doc_id", "text_id", "keys", "grams"])
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """``text_id, keys``: the buckets in which a text meets others, from its sampled grams.
+    """``text_id, keys``: the buckets in which a text meets others, from its sampled grams, each with its number of blocks.
 
-    Buckets with the same texts are kept once. Large ones are replaced by those of pairs of grams;
-    texts with a single gram have no pair and stay together in a bucket of their own.
+    Buckets with the same texts are kept once. A large one is replaced by those of a further gram of each
+    text: of its other sampled grams, the ones that come first by hashes of the bucket, so that similar texts
+    mostly choose alike. Texts with a single gram have no other and stay together.
     """
-    members = texts.select("text_id", F.explode("keys").alias("key"))
+    members = texts.select("text_id", "grams", F.explode("keys").alias("key"))
 
     def alike(df: DataFrame) -> DataFrame:
         total = F.sum(F.xxhash64("text_id").cast("decimal(38,0)"))
-        return df.groupBy("key").agg(F.count(F.lit(1)).alias("n"), total.alias("sum")).where("n > 1")
+        blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("grams") / BLOCK_GRAMS)).cast("int")
+        return df.groupBy("key").agg(F.count(F.lit(1)).alias("n"), total.alias("sum"), blocks.alias("blocks")).where("n > 1")
+
+    def once(buckets: DataFrame) -> DataFrame:
+        return buckets.groupBy("n", "sum").agg(F.min_by(F.struct("key", "blocks"), "key").alias("b")).select("b.*")
 
     sizes = checkpointed(alike(members))
-    small = sizes.where(F.col("n") <= SPLIT).groupBy("n", "sum").agg(F.min("key").alias("key"))
-    large = members.join(sizes.where(F.col("n") > SPLIT).select("key"), "key")
-    again = large.join(texts, "text_id").select("text_id", F.col("key").alias("first"), F.size("keys").alias("grams"), F.explode("keys").alias("second")).where("first != second or grams = 1")
-    again = again.select("text_id", F.xxhash64(F.least("first", "second"), F.greatest("first", "second")).alias("key")).distinct()
-    split = alike(again).groupBy("n", "sum").agg(F.min("key").alias("key"))
-    kept = members.join(small.select("key", "n"), "key").unionByName(again.join(split.select("key", "n"), "key"))
-    return kept.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("key", "n"))).alias("keys"))
+    large = members.join(sizes.where(F.col("n") > SPLIT).select("key"), "key").join(texts.select("text_id", "keys"), "text_id")
+    others = F.when(F.size("keys") > 1, F.filter("keys", lambda x: x != F.col("key"))).otherwise(F.col("keys"))
+
+    def chosen(number: int) -> Column:
+        return F.array_min(F.transform(others, lambda x: F.struct(F.xxhash64("key", x, F.lit(number)), x.alias("further"))))["further"]
+
+    again = large.select("text_id", "grams", "key", F.explode(F.array_distinct(F.array(*map(chosen, range(TRIES))))).alias("further"))
+    again = again.select("text_id", "grams", F.xxhash64(F.least("key", "further"), F.greatest("key", "further")).alias("key")).distinct()
+    kept = members.join(once(sizes.where(F.col("n") <= SPLIT)), "key").unionByName(again.join(once(alike(again)), "key"))
+    return kept.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("key", "blocks"))).alias("keys"))
 
 
 def _linked(sets: list[np.ndarray], others: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -108,17 +120,23 @@ def _linked(sets: list[np.ndarray], others: list[np.ndarray], similarity: float)
         number = np.cumsum(count > 1) - 1
         rows, column = rows[held], number[column[held]]
         total = np.zeros((len(groups), len(groups)), np.float32)
-        for first in range(0, int((count > 1).sum()), 4096):
-            own = (column >= first) & (column < first + 4096)
-            table = np.zeros((len(groups), 4096), np.float32)
+        for first in range(0, int((count > 1).sum()), 1024):
+            own = (column >= first) & (column < first + 1024)
+            table = np.zeros((len(groups), 1024), np.float32)
             table[rows[own], column[own] - first] = 1
             total += table @ table.T
         return total
 
     size = np.array([len(s) for s in sets], np.float32)
     both = common(sets)
-    close = both >= similarity * (size[:, None] + size - both) - 1e-3
-    return close & (common(others) == 0) if any(len(o) for o in others) else close
+    close = np.zeros(both.shape, bool)
+    for k in range(0, len(size), 256):  # in strips, as each step makes a table of its own
+        rows = slice(k, k + 256)
+        close[rows] = both[rows] >= similarity * (size[rows, None] + size - both[rows]) - 1e-3
+    del both
+    if any(len(o) for o in others):
+        close &= common(others) == 0
+    return close
 
 
 def _compare(batches: Iterator[pa.RecordBatch], similarity: float = SIMILARITY) -> Iterator[pa.RecordBatch]:
@@ -194,9 +212,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     words are linked to equal texts only.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_id().alias("text_id"))
-    keyed = rows.mapInArrow(_sampled_keys, "doc_id long, text_id string, keys array<long>")
-    texts = checkpointed(keyed.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")))
-    meeting = shared_buckets(texts.select("text_id", "keys"))
+    keyed = rows.mapInArrow(_sampled_keys, "doc_id long, text_id string, keys array<long>, grams long")
+    texts = checkpointed(keyed.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"), F.first("grams").alias("grams")))
+    meeting = shared_buckets(texts.select("text_id", "keys", "grams"))
 
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -205,11 +223,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     wanted = meeting.join(texts.select("text_id", "first_id", "copies"), "text_id")
     one = rows.join(wanted, "text_id").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("text_id", "copies", "keys", "text")
-    pair = "array<struct<key:long,n:long>>"
+    pair = "array<struct<key:long,blocks:int>>"
     sets = one.mapInArrow(with_grams, f"text_id string, copies long, keys {pair}, grams binary")
     each = sets.select("text_id", "copies", "grams", F.explode("keys").alias("at"), F.col("keys.key").alias("keys"))
-    # A bucket of over BLOCK texts is compared in pairs of blocks, each in a place of its own.
-    blocks = F.ceil(F.col("at.n") / BLOCK).cast("int")
+    # A bucket of several blocks is compared in pairs of blocks, each in a place of its own.
+    blocks = F.col("at.blocks")
     own = F.pmod(F.xxhash64("text_id"), blocks).cast("int")
     parts = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.struct((F.least(own, b) * blocks + F.greatest(own, b)).alias("part"), F.when(b == own, 0).when(own < b, 1).otherwise(2).alias("side")))
     each = each.select("text_id", "copies", "grams", "keys", F.col("at.key").alias("key"), F.explode(parts).alias("p")).select("text_id", "copies", "grams", "keys", "key", "p.part", "p.side")
