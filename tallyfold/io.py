@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfold.schemas import RAW_TABLES
 
@@ -15,6 +16,9 @@ from tallyfold.schemas import RAW_TABLES
 # A few million narrow rows stay well under the default broadcast limits.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# A commit record: the folders that hold each table's rows.
+COMMIT = "name string, path string"
+
 # Folders made for local sessions that name no shared folder, per SparkContext.
 _LOCAL_DIRS: dict[int, str] = {}
 
@@ -152,3 +156,36 @@ def write_next(df: DataFrame, root: str, version: int | None = None, partition_b
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def committed_paths(spark: SparkSession, root: str) -> tuple[int, list[tuple[str, str]]]:
+    """Number of the newest commit under ``root`` (-1 without one), and ``(table, folder)`` of all it holds."""
+    done = version_paths(spark, os.path.join(root, "commits"))
+    if not done:
+        return -1, []
+    newest = max(done)
+    return newest, [(r["name"], r["path"]) for r in spark.read.schema(COMMIT).parquet(done[newest]).collect()]
+
+
+def read_committed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame | None:
+    """One table of the newest commit under ``root``, or None where it has none of that name."""
+    paths = [path for table_name, path in committed_paths(spark, root)[1] if table_name == name]
+    return spark.read.schema(schema).parquet(*paths) if paths else None
+
+
+def commit(spark: SparkSession, root: str, number: int, replaced: dict[str, DataFrame], appended: dict[str, DataFrame] | None = None) -> None:
+    """Make new contents of several tables current at once, under ``number``.
+
+    Every table is written to a folder of its own first. Readers see none of them until the commit record,
+    one small file that lists the folders of all tables, is complete. A job that stops before leaves the
+    state of the last commit as it was. ``appended`` rows are added to what their table holds already.
+    """
+    newest, kept = committed_paths(spark, root)
+    kept = [(name, path) for name, path in kept if name not in replaced]
+    attempt = uuid.uuid4().hex
+    for name, rows in (replaced | (appended or {})).items():
+        path = os.path.join(root, "tables", name, attempt)
+        rows.write.parquet(path)
+        kept.append((name, path))
+    record = spark.createDataFrame(kept, COMMIT).coalesce(1)
+    write_next(record, os.path.join(root, "commits"), version=max(number, newest), again=True)

@@ -83,6 +83,16 @@ def stage_categories(raw: DataFrame, object_type: str, id_name: str) -> DataFram
     )
 
 
+def stage_accounts(raw: DataFrame) -> DataFrame:
+    """Live accounts, hidden ones too."""
+    return live(raw).drop("last_modified", "tombstone")
+
+
+def stage_tags(raw: DataFrame) -> DataFrame:
+    """Live tags, key renamed to ``tag_id``; hidden ones and those without a live parent are kept."""
+    return live(raw).withColumnRenamed("id", "tag_id").drop("last_modified", "tombstone")
+
+
 def stage_change_log(raw: DataFrame) -> DataFrame:
     """The change log as landed, repeats kept, without its load stamp."""
     return raw.select("revision_id", "action_type", "change_object_type", "object_id", "date")
@@ -126,3 +136,13 @@ def stage_income_sources_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_change_log_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged change log."""
     return stage_change_log(table(spark, data_dir, "ledger_change"))
+
+
+def stage_accounts_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged live accounts."""
+    return stage_accounts(table(spark, data_dir, "ledger_account"))
+
+
+def stage_tags_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged live tags."""
+    return stage_tags(table(spark, data_dir, "ledger_tag"))

@@ -86,6 +86,54 @@ LEDGER_CURRENCY = _s(
     ("tombstone", TS),
 )
 
+LEDGER_ACCOUNT = _s(
+    ("id", LongType()),
+    ("budget_family_id", LongType()),
+    ("object_type", StringType()),
+    ("name", StringType()),
+    ("is_hidden", BooleanType()),
+    ("is_autohide", BooleanType()),
+    ("is_loan", BooleanType()),
+    ("sort", IntegerType()),
+    ("wallet_user_id", LongType()),
+    ("icon_id", StringType()),
+    ("last_modified", TS),
+    ("tombstone", TS),
+)
+
+LEDGER_TAG = _s(
+    ("id", LongType()),
+    ("parent_id", LongType()),
+    ("budget_family_id", LongType()),
+    ("name", StringType()),
+    ("is_hidden", BooleanType()),
+    ("is_shared", BooleanType()),
+    ("sort", IntegerType()),
+    ("last_modified", TS),
+    ("tombstone", TS),
+)
+
+# The source's complete set of everything but transactions; columns that a type lacks are NULL.
+LEDGER_SNAPSHOT = _s(
+    ("object_type", StringType()),
+    ("id", LongType()),
+    ("budget_family_id", LongType()),
+    ("parent_id", LongType()),
+    ("name", StringType()),
+    ("is_hidden", BooleanType()),
+    ("sort", IntegerType()),
+    ("is_shared", BooleanType()),
+    ("is_autohide", BooleanType()),
+    ("is_loan", BooleanType()),
+    ("wallet_user_id", LongType()),
+    ("icon_id", StringType()),
+    ("currency_code", StringType()),
+    ("exchange_rate", DecimalType(10, 2)),
+    ("is_default", BooleanType()),
+    ("is_autoupdate", BooleanType()),
+    ("fetched_at", TS),
+)
+
 FX_QUOTE = _s(
     ("id", LongType()),
     ("ts", TS),
@@ -106,6 +154,17 @@ FX_WIDE = _s(
     *[(c, StringType()) for c in FX_WIDE_CURRENCIES],
 )
 
+CANDLE = _s(("time", LongType()), *[(c, StringType()) for c in ("open", "high", "low", "close")])
+
+CRYPTO_PAGE = _s(
+    ("coin", StringType()),
+    ("status", StringType()),
+    ("message", StringType()),
+    ("to_ts", LongType()),
+    ("candles", ArrayType(CANDLE, True)),
+    ("fetched_at", TS),
+)
+
 CPI_POINT = _s(
     ("series_id", StringType()),
     ("year", StringType()),
@@ -153,8 +212,12 @@ RAW_TABLES: dict[str, StructType] = {
     "ledger_change": LEDGER_CHANGE,
     "budget_category": BUDGET_CATEGORY,
     "ledger_currency": LEDGER_CURRENCY,
+    "ledger_account": LEDGER_ACCOUNT,
+    "ledger_tag": LEDGER_TAG,
+    "ledger_snapshot": LEDGER_SNAPSHOT,
     "fx_quote": FX_QUOTE,
     "fx_wide": FX_WIDE,
+    "crypto_page": CRYPTO_PAGE,
     "cpi_point": CPI_POINT,
     "cpi_code": CPI_CODE,
     "category_group_map": CATEGORY_GROUP_MAP,
