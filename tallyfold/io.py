@@ -167,7 +167,7 @@ def committed_paths(spark: SparkSession, root: str) -> tuple[int, list[tuple[str
     return newest, [(r["name"], r["path"]) for r in spark.read.schema(COMMIT).parquet(done[newest]).collect()]
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame | None:
+def read_committed(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame | None:
     """One table of the newest commit under ``root``, or None where it has none of that name."""
     paths = [path for table_name, path in committed_paths(spark, root)[1] if table_name == name]
     return spark.read.schema(schema).parquet(*paths) if paths else None

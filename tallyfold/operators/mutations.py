@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from tallyfold.functions.money import ntz_lit
+from tallyfold.io import checkpointed
 
 # Operation types a transaction may have, compared exactly.
 OPERATION_TYPES = ["EXPENSE", "INCOME", "MOVE", "CHANGE"]
@@ -59,6 +61,23 @@ def surrogate_key(df: DataFrame, natural_key: list[str], name: str = "id") -> Da
     return df.withColumn(name, F.abs(F.xxhash64(*[F.col(c) for c in natural_key])))
 
 
+def numbered(df: DataFrame, after: int, order: list[str], name: str = "id") -> DataFrame:
+    """Add gapless ids from ``after + 1`` on, in the order of ``order``.
+
+    Each partition gets a range of ids as long as its row count, so only counts pass through the driver.
+    The rows are checkpointed first: a lost executor's partition comes back with the same rows and ids.
+    """
+    rows = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    at, part = F.monotonically_increasing_id(), F.spark_partition_id()
+    counts = {r["part"]: r["n"] for r in rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+    first, starts = after + 1, []
+    for k in range(max(counts, default=-1) + 1):
+        starts.append(first)
+        first += counts.get(k, 0)
+    start = F.get(F.array(*[F.lit(s) for s in starts]).cast("array<bigint>"), part)
+    return rows.withColumn(name, start + at.bitwiseAND(F.lit((1 << 33) - 1)))  # a row's place in its partition
+
+
 def update_by_key(target: DataFrame, updates: DataFrame, key: str, at, payload: list[str]) -> DataFrame:
     """Replace the ``payload`` columns and ``last_modified`` of stored rows that
     have an update; the tombstone and rows without an update stay as they are.

@@ -124,6 +124,30 @@ def candles_flatten(pages: DataFrame, after: dt.datetime | None = None) -> tuple
     return quotes.groupBy("ts", "base_currency_code", "currency_code").agg(F.max("rate").alias("rate")), rejects
 
 
+def page_quotes(pages: DataFrame, stored: DataFrame, first_fact_day: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """New USD-base quotes from landed candle pages, and the pages that hold an error with their message.
+
+    A candle counts if it has a time and a close in plain digits above zero. A coin goes on after its newest
+    stored USD-base quote; one never stored starts on the day before ``first_fact_day``. Of several candles for
+    one coin and time the latest fetch wins, then the page that ends later, then the larger close. Rates are
+    rounded half away from zero to two places, so prices below half a cent become 0.00.
+    Quotes have ``ts, base_currency_code, currency_code, rate``.
+    """
+    good = F.coalesce(F.col("status") == "Success", F.lit(False))
+    candle = pages.where(good).select("coin", "fetched_at", "to_ts", F.explode("candles").alias("c"))
+    priced = F.col("c.close").rlike(r"\A[0-9]+(\.[0-9]+)?\z") & F.col("c.close").rlike("[1-9]")
+    candle = candle.where(F.col("c.time").isNotNull() & priced).withColumn("ts", epoch_seconds_to_ntz(F.col("c.time")))
+    marks = stored.where(F.col("base_currency_code") == CRYPTO_BASE).groupBy(F.col("currency_code").alias("coin")).agg(F.max("ts").alias("mark"))
+    start = ntz_lit(dt.datetime.combine(first_fact_day - dt.timedelta(days=1), dt.time())) if first_fact_day else F.lit(None).cast("timestamp_ntz")
+    new = candle.join(marks, "coin", "left").where(F.when(F.col("mark").isNotNull(), F.col("ts") > F.col("mark")).otherwise(F.col("ts") >= start))
+    # The third decimal decides how a price is rounded, whatever follows it.
+    short = F.regexp_extract("c.close", r"\A[0-9]+(\.[0-9]{1,3})?", 0).cast("decimal(38,3)")
+    order = F.struct("fetched_at", "to_ts", F.col("c.close").try_cast("decimal(38,18)"))
+    best = new.groupBy("ts", "coin").agg(F.max_by(F.round(short, 2), order).alias("rate"))
+    quotes = best.select("ts", F.lit(CRYPTO_BASE).alias("base_currency_code"), F.col("coin").alias("currency_code"), F.col("rate").cast("decimal(10,2)").alias("rate"))
+    return quotes, pages.where(~good).select("coin", "to_ts", "fetched_at", "status", "message")
+
+
 def _zip_rows_schema(columns: list[str]) -> StructType:
     return StructType(
         [StructField("archive", StringType()), StructField("member", StringType())]
