@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,8 +17,8 @@ from tallyfold.schemas import RAW_TABLES
 # A few million narrow rows stay well under the default broadcast limits.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# A commit record: the folders that hold each table's rows.
-COMMIT = "name string, path string"
+# A commit record: the folders that hold each table's rows, and their schema as JSON.
+COMMIT = "name string, path string, schema string"
 
 # Folders made for local sessions that name no shared folder, per SparkContext.
 _LOCAL_DIRS: dict[int, str] = {}
@@ -57,7 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Layout version of everything written under the shared folder; a new
 # version never reads state written in an older layout.
-STATE_LAYOUT = "tallyfold-v5"
+STATE_LAYOUT = "tallyfold-v6"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -158,19 +159,22 @@ def write_next(df: DataFrame, root: str, version: int | None = None, partition_b
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def committed_paths(spark: SparkSession, root: str) -> tuple[int, list[tuple[str, str]]]:
-    """Number of the newest commit under ``root`` (-1 without one), and ``(table, folder)`` of all it holds."""
+def committed_tables(spark: SparkSession, root: str) -> tuple[int, list[Row]]:
+    """Number of the newest commit under ``root`` (-1 without one), and ``name, path, schema`` of every folder it holds."""
     done = version_paths(spark, os.path.join(root, "commits"))
     if not done:
         return -1, []
     newest = max(done)
-    return newest, [(r["name"], r["path"]) for r in spark.read.schema(COMMIT).parquet(done[newest]).collect()]
+    return newest, spark.read.schema(COMMIT).parquet(done[newest]).collect()
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame | None:
+def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """One table of the newest commit under ``root``, or None where it has none of that name."""
-    paths = [path for table_name, path in committed_paths(spark, root)[1] if table_name == name]
-    return spark.read.schema(schema).parquet(*paths) if paths else None
+    parts = [part for part in committed_tables(spark, root)[1] if part["name"] == name]
+    if not parts:
+        return None
+    schema = StructType.fromJson(json.loads(parts[-1]["schema"]))
+    return spark.read.schema(schema).parquet(*[part["path"] for part in parts])
 
 
 def commit(spark: SparkSession, root: str, number: int, replaced: dict[str, DataFrame], appended: dict[str, DataFrame] | None = None) -> None:
@@ -180,12 +184,12 @@ def commit(spark: SparkSession, root: str, number: int, replaced: dict[str, Data
     one small file that lists the folders of all tables, is complete. A job that stops before leaves the
     state of the last commit as it was. ``appended`` rows are added to what their table holds already.
     """
-    newest, kept = committed_paths(spark, root)
-    kept = [(name, path) for name, path in kept if name not in replaced]
+    newest, parts = committed_tables(spark, root)
+    kept = [tuple(part) for part in parts if part["name"] not in replaced]
     attempt = uuid.uuid4().hex
     for name, rows in (replaced | (appended or {})).items():
         path = os.path.join(root, "tables", name, attempt)
         rows.write.parquet(path)
-        kept.append((name, path))
+        kept.append((name, path, rows.schema.json()))
     record = spark.createDataFrame(kept, COMMIT).coalesce(1)
     write_next(record, os.path.join(root, "commits"), version=max(number, newest), again=True)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import ntz_lit
-from tallyfold.io import checkpointed, commit, committed_paths, read_committed, state_root, table
+from tallyfold.io import checkpointed, commit, committed_tables, read_committed, state_root, table
 from tallyfold.operators import changes as ch
 from tallyfold.operators.compare import differing_rows
 from tallyfold.plans.ledger import LOAD_TIME
@@ -67,7 +67,7 @@ def apply_to_table(name: str, stored: DataFrame, flags: DataFrame, snapshot: Dat
 
 def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the four tables as of the last load, or as landed before the first one."""
-    loaded = read_committed(spark, _root(spark, data_dir), name, RAW_TABLES[name])
+    loaded = read_committed(spark, _root(spark, data_dir), name)
     return table(spark, data_dir, name) if loaded is None else loaded
 
 
@@ -93,7 +93,7 @@ def ledger_dimension_load(spark: SparkSession, data_dir: str, at: dt.datetime =
     ones from the last commit. A load that finds no newer revision changes nothing.
     """
     root, log = _root(spark, data_dir), table(spark, data_dir, "ledger_change")
-    cursor, done = committed_paths(spark, root)
+    cursor, done = committed_tables(spark, root)
     batch = ch.changes_since(log, cursor if done else ch.stored_cursor(log, LOAD_TIME))
     newest = batch.agg(F.max("revision_id")).first()[0]
     if newest is not None:
@@ -120,7 +120,7 @@ def ledger_dimension_reload(spark: SparkSession, data_dir: str, at: dt.datetime
     rejected = snapshot.where(~F.coalesce(F.col("object_type").isin(known), F.lit(False)))
     newest = table(spark, data_dir, "ledger_change").agg(F.max("revision_id")).first()[0]
     commit(spark, root, int(newest or 0), tables | {"rejected_objects": rejected})
-    return as_objects({name: read_committed(spark, root, name, RAW_TABLES[name]) for name in OBJECT_TYPES})
+    return as_objects({name: read_committed(spark, root, name) for name in OBJECT_TYPES})
 
 
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.io import commit, committed_paths, read_committed, state_root, table, version_paths, write_next
+from tallyfold.io import commit, committed_tables, read_committed, state_root, table, version_paths, write_next
 from tallyfold.operators.mutations import append_new, numbered
 from tallyfold.schemas import FX_QUOTE
 from tallyfold.sources.feeds import FIAT_BASE, fiat_quotes_after_watermark, page_quotes
@@ -78,12 +78,12 @@ def exchange_rates_load(
     fiat = fx_feed_quotes(spark, data_dir, currencies, txn).drop("id")
     crypto, errors = page_quotes(table(spark, data_dir, "crypto_page"), landed, first_fact_day(spark, data_dir, txn))
     new = fiat.unionByName(crypto)
-    highest, _ = committed_paths(spark, root)  # commits are numbered by the highest id given out
+    highest, _ = committed_tables(spark, root)  # commits are numbered by the highest id given out
     appended = appended_quotes(spark, data_dir)
     highest = max(highest, landed.agg(F.max("id")).first()[0] or 0)
     fresh = numbered(append_new(appended, new, QUOTE_KEYS), highest, QUOTE_KEYS).select(*FX_QUOTE.fieldNames())
     last = fresh.agg(F.max("id")).first()[0]
-    known = read_committed(spark, root, "candle_page_errors", errors.schema)
+    known = read_committed(spark, root, "candle_page_errors")
     errors = errors.distinct() if known is None else errors.subtract(known)
     if last is not None or not errors.isEmpty():
         commit(spark, root, last or highest, {}, {"candle_page_errors": errors, "fx_quote": fresh})
@@ -92,5 +92,5 @@ def exchange_rates_load(
 
 def appended_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All quotes that loads have added to the landed quote table."""
-    found = read_committed(spark, state_root(spark, "exchange_rates", data_dir), "fx_quote", FX_QUOTE)
+    found = read_committed(spark, state_root(spark, "exchange_rates", data_dir), "fx_quote")
     return spark.createDataFrame([], FX_QUOTE) if found is None else found

@@ -12,11 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tallyfold.io import committed_paths, read_committed, table
+from tallyfold.io import committed_tables, read_committed, table
 from tallyfold.operators import hierarchy
 from tallyfold.operators.compare import differing_rows
 from tallyfold.plans import dimensions, marts
-from tallyfold.schemas import LEDGER_CHANGE
 
 
 @pytest.fixture
@@ -49,12 +48,12 @@ def test_a_stopped_load_leaves_the_old_state(spark, landed, monkeypatch):
     assert after != before
 
     root = dimensions._root(spark, str(landed))
-    log = read_committed(spark, root, "ledger_change", LEDGER_CHANGE)
+    log = read_committed(spark, root, "ledger_change")
     revisions = log.count()
     assert revisions == log.select("revision_id").distinct().count() > 0
-    assert committed_paths(spark, root)[0] == log.agg(F.max("revision_id")).first()[0]
+    assert committed_tables(spark, root)[0] == log.agg(F.max("revision_id")).first()[0]
     assert sorted(map(str, dimensions.ledger_dimension_load(spark, str(landed)).collect())) == first
-    assert read_committed(spark, root, "ledger_change", LEDGER_CHANGE).count() == revisions and state(spark, landed) == after
+    assert read_committed(spark, root, "ledger_change").count() == revisions and state(spark, landed) == after
 
 
 def closure(spark, landed) -> set[int]:

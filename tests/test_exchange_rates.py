@@ -44,7 +44,7 @@ def test_new_quotes_over_three_loads(spark, data_root, tmp_path, folder):
 
     assert {r.id: r for r in feeds.exchange_rates_load(spark, landed).collect()} == rows
     assert feeds.appended_quotes(spark, landed).count() == len(rows)
-    errors = read_committed(spark, state_root(spark, "exchange_rates", landed), "candle_page_errors", "coin string, message string")
+    errors = read_committed(spark, state_root(spark, "exchange_rates", landed), "candle_page_errors")
     assert errors.count() == len({(r["coin"], r["to_ts"], r["fetched_at"]) for r in pages.to_pylist() if r["status"] != "Success"}) > 0
 
 
