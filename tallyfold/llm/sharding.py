@@ -22,8 +22,11 @@ CELLS, NODES = 16_384, 64
 
 
 def ring(spark: SparkSession, shards: int) -> DataFrame:
-    """``cell, node, shard``: the next virtual node clockwise of every cell, in the cell itself or after it."""
-    nodes = spark.range(shards * NODES).select((F.col("id") % shards).cast("int").alias("shard"), F.xxhash64(F.lit("node"), "id").alias("hash"))
+    """``cell, node, shard``: the next virtual node clockwise of every cell, in the cell itself or after it.
+
+    A shard's nodes lie where they do whatever the number of shards, so a further shard only adds its own.
+    """
+    nodes = spark.range(shards * NODES).select(F.floor(F.col("id") / NODES).cast("int").alias("shard"), F.xxhash64(F.lit("node"), "id").alias("hash"))
     nodes = nodes.groupBy(F.pmod("hash", F.lit(CELLS)).alias("cell")).agg(F.min_by("shard", "hash").alias("shard"))
     placed = spark.range(CELLS).withColumnRenamed("id", "cell").join(nodes, "cell", "left").withColumn("at", F.when(F.col("shard").isNotNull(), F.struct("cell", "shard")))
     onward = Window.orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
