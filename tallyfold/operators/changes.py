@@ -87,6 +87,7 @@ def apply_changes(
     payload_columns: list[str] = TXN_PAYLOAD_COLUMNS,
     batch_broadcast_rows: int = BATCH_BROADCAST_ROWS,
     flag_broadcast_rows: int = FLAG_BROADCAST_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """The next state of ``target`` after one compacted batch.
 
@@ -101,7 +102,8 @@ def apply_changes(
     narrow flags (an id and three booleans per changed object) are broadcast
     to mark the touched stored rows; the untouched rows pass through as they
     are and only the touched ones, a batch-sized set, are joined to the
-    payloads with a shuffle.
+    payloads with a shuffle. A caller that has counted the batch says whether
+    it is ``small``; else it is counted here.
     """
     at_lit = ntz_lit(at)
     rest = [c for c in payload_columns if c != "id"]
@@ -132,7 +134,8 @@ def apply_changes(
         else:
             exprs.append(F.col(c))
     batch = marks.join(pay, "id", "left")
-    small = batch.limit(batch_broadcast_rows + 1).count() <= batch_broadcast_rows
+    if small is None:
+        small = batch.limit(batch_broadcast_rows + 1).count() <= batch_broadcast_rows
     if small:
         batch = F.broadcast(batch)
         kept = target.join(batch, "id", "left").select(*exprs)
@@ -141,9 +144,9 @@ def apply_changes(
         untouched = marked.where(F.col("_new").isNull()).select(*cols)
         touched = marked.where(F.col("_new").isNotNull()).join(pay, "id", "left").select(*exprs)
         kept = untouched.unionByName(touched)
-    stored_ids = target.select("id").join(
-        bounded_broadcast(marks.select("id"), flag_broadcast_rows), "id", "left_semi"
-    )
+    ids = marks.select("id")
+    ids = F.broadcast(ids) if small else bounded_broadcast(ids, flag_broadcast_rows)
+    stored_ids = target.select("id").join(ids, "id", "left_semi")
     inserts = (
         batch.where(replace)
         .join(stored_ids, "id", "left_anti")

@@ -54,13 +54,13 @@ def source_records(snapshot: DataFrame, name: str) -> DataFrame:
 def apply_to_table(name: str, stored: DataFrame, flags: DataFrame, snapshot: DataFrame, at: dt.datetime) -> DataFrame:
     """One table after a compacted batch; a change counts only for stored objects and payloads of its own type."""
     records, types = source_records(snapshot, name), OBJECT_TYPES[name]
+    small = flags.limit(ch.BATCH_BROADCAST_ROWS + 1).count() <= ch.BATCH_BROADCAST_ROWS
     shared = len(types) > 1  # ids are unique within a type
     state = stored.where(~F.coalesce(F.col("object_type").isin(types), F.lit(False))) if shared else None
     for kind in types:
         own = stored.where(F.col("object_type") == kind) if shared else stored
-        changed = ch.apply_changes(
-            own, flags.where(F.col("change_object_type") == kind), records.where(F.col("source_type") == kind), at, payload_columns(name)
-        )
+        marks, payloads = flags.where(F.col("change_object_type") == kind), records.where(F.col("source_type") == kind)
+        changed = ch.apply_changes(own, marks, payloads, at, payload_columns(name), small=small)
         state = changed if state is None else state.unionByName(changed)
     return state
 
@@ -97,6 +97,7 @@ def ledger_dimension_load(spark: SparkSession, data_dir: str, at: dt.datetime =
     batch = ch.changes_since(log, cursor if done else ch.stored_cursor(log, LOAD_TIME))
     newest = batch.agg(F.max("revision_id")).first()[0]
     if newest is not None:
+        batch = checkpointed(batch)
         flags = checkpointed(ch.compact(batch.where(F.col("change_object_type") != "TRANSACTION")))
         snapshot = table(spark, data_dir, "ledger_snapshot")
         tables = {name: apply_to_table(name, current_table(spark, data_dir, name), flags, snapshot, at) for name in OBJECT_TYPES}
