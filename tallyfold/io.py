@@ -159,6 +159,19 @@ def write_next(df: DataFrame, root: str, version: int | None = None, partition_b
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def append_missing(rows: DataFrame, root: str, keys: list[str]) -> None:
+    """Add rows to the versions under ``root`` unless one of them has their keys; NULL equals NULL."""
+    done = version_paths(rows.sparkSession, root)
+    if done:
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(*done.values()).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        known = F.lit(True)
+        for k in keys:
+            known = known & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        rows = rows.join(stored, known, "left_anti")
+    if not rows.isEmpty():
+        write_next(rows, root)
+
+
 def committed_tables(spark: SparkSession, root: str) -> tuple[int, list[Row]]:
     """Number of the newest commit under ``root`` (-1 without one), and ``name, path, schema`` of every folder it holds."""
     done = version_paths(spark, os.path.join(root, "commits"))

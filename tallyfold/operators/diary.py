@@ -77,25 +77,36 @@ def merge_fetches(landed: DataFrame) -> DataFrame:
     Fields are exploded and reduced with ``max_by`` (a partial aggregate), so
     a user or entry with many refetches never needs its rows in one place
     beyond the final per-entry field map (at most the poll's declared fields).
-    Columns: ``poll_name, poll_id, user_id, poll_ts, answers, fetched_at``.
+    Columns: ``poll_name, poll_id, user_id, poll_ts, answers, fetched_at``,
+    the fetch time of each answer in ``answered_at``, and all ``fetches``.
     """
     p = with_declared(parse_answers(landed.where(F.col("poll_name").isin(list(POLL_FIELDS)))))
     heads = p.groupBy(*ENTRY_KEYS).agg(
-        F.max_by("poll_ts", "fetched_at").alias("poll_ts_text"), F.max("fetched_at").alias("fetched_at")
+        F.max_by("poll_ts", "fetched_at").alias("poll_ts_text"),
+        F.max("fetched_at").alias("fetched_at"),
+        F.sort_array(F.collect_set("fetched_at")).alias("fetches"),
     )
     fields = (
         p.select(*ENTRY_KEYS, "fetched_at", "declared", F.explode("amap").alias("field", "value"))
         .where(F.array_contains("declared", F.col("field")))
-        .groupBy(*ENTRY_KEYS, "field")
-        .agg(F.max_by("value", "fetched_at").alias("value"))
-        .groupBy(*ENTRY_KEYS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("answers"))
     )
-    return heads.join(fields, ENTRY_KEYS, "left").select(
+    return _with_answers(heads.withColumn("poll_ts", lenient_timestamp("poll_ts_text")), fields)
+
+
+def _with_answers(heads: DataFrame, fields: DataFrame) -> DataFrame:
+    """Entries with each field's value from its latest ``fetched_at``, and that time."""
+    latest = fields.groupBy(*ENTRY_KEYS, "field").agg(F.max_by("value", "fetched_at").alias("value"), F.max("fetched_at").alias("at"))
+    maps = latest.groupBy(*ENTRY_KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("answers"),
+        F.map_from_entries(F.collect_list(F.struct("field", "at"))).alias("answered_at"),
+    )
+    return heads.join(maps, ENTRY_KEYS, "left").select(
         *ENTRY_KEYS,
-        lenient_timestamp("poll_ts_text").alias("poll_ts"),
+        "poll_ts",
         F.coalesce(F.col("answers"), F.create_map().cast("map<string,string>")).alias("answers"),
         "fetched_at",
+        F.coalesce(F.col("answered_at"), F.create_map().cast("map<string,timestamp_ntz>")).alias("answered_at"),
+        "fetches",
     )
 
 
@@ -212,27 +223,24 @@ def since_watermark(landed: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def not_merged(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Landed rows that no stored entry holds yet, however late they arrive."""
+    merged = stored.select(*ENTRY_KEYS, F.explode("fetches").alias("fetched_at"))
+    return landed.join(merged, [*ENTRY_KEYS, "fetched_at"], "left_anti").select(*landed.columns)
+
+
 def merge_into(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Partial upsert of merged entries: fields a newer payload omits keep their value.
 
-    Both sides have ``poll_name, poll_id, user_id, poll_ts, answers,
-    fetched_at``; every field is taken from the side with the later
-    ``fetched_at`` that has it, and ``poll_ts`` from the later side.
+    Both sides have the columns of ``merge_fetches``. Every field is taken
+    from the latest fetch that has it, and ``poll_ts`` from the latest fetch,
+    in whatever order the fetches arrive.
     """
     both = stored.unionByName(incoming)
     heads = both.groupBy(*ENTRY_KEYS).agg(
-        F.max_by("poll_ts", "fetched_at").alias("poll_ts"), F.max("fetched_at").alias("fetched_at")
-    )
-    fields = (
-        both.select(*ENTRY_KEYS, "fetched_at", F.explode("answers").alias("field", "value"))
-        .groupBy(*ENTRY_KEYS, "field")
-        .agg(F.max_by("value", "fetched_at").alias("value"))
-        .groupBy(*ENTRY_KEYS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("answers"))
-    )
-    return heads.join(fields, ENTRY_KEYS, "left").select(
-        *ENTRY_KEYS,
-        "poll_ts",
-        F.coalesce(F.col("answers"), F.create_map().cast("map<string,string>")).alias("answers"),
-        "fetched_at",
+        F.max_by("poll_ts", "fetched_at").alias("poll_ts"),
+        F.max("fetched_at").alias("fetched_at"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("fetches")))).alias("fetches"),
     )
+    fields = both.select(*ENTRY_KEYS, "answered_at", F.explode("answers").alias("field", "value"))
+    return _with_answers(heads, fields.withColumn("fetched_at", F.col("answered_at")[F.col("field")]))

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
-from tallyfold.io import read_current, state_root, table, work_path, write_next
+from tallyfold.io import append_missing, read_current, state_root, table, work_path, write_next
 from tallyfold.operators import diary as d
 from tallyfold.operators import streaks as s
 
@@ -20,6 +20,8 @@ STORED_ENTRY = StructType(
         StructField("poll_ts", TimestampNTZType()),
         StructField("answers", MapType(StringType(), StringType())),
         StructField("fetched_at", TimestampNTZType()),
+        StructField("answered_at", MapType(StringType(), TimestampNTZType())),
+        StructField("fetches", ArrayType(TimestampNTZType())),
     ]
 )
 ENTRY_COLUMNS = ["poll_name", "poll_id", "user_id", "poll_ts", "answers"]
@@ -30,25 +32,23 @@ def load_batch(
 ) -> DataFrame:
     """Upsert one batch of landed answers into the stored diary under ``root``.
 
-    Each user is loaded from its own newest stored poll time; entries with
-    undeclared answer keys (or of unknown polls) also go to ``rejects_dir``;
-    the merged state is written as the next version. ``use_watermark=False``
+    Each user is loaded from its own newest stored poll time, together with
+    whatever arrived late; entries with undeclared answer keys (or of unknown
+    polls) also go to ``rejects_dir``, each once; the merged state is written
+    as the next version. ``use_watermark=False``
     merges every landed row (a stream sees each row once anyway).
     """
     stored = read_current(spark, root, STORED_ENTRY)
     if stored is None or not use_watermark:
         batch = landed
     else:
-        # From each user's newest answer on, and whatever was fetched again later than its stored entry.
-        stored_at = stored.select(*d.ENTRY_KEYS, F.col("fetched_at").alias("stored_at"))
-        late = landed.join(stored_at, d.ENTRY_KEYS).where("fetched_at > stored_at").select(*landed.columns)
-        batch = d.since_watermark(landed, d.watermarks(stored)).select(*landed.columns).unionByName(late).distinct()
+        # From each user's newest answer on, and earlier answers or fetches that no load has seen.
+        newest = d.since_watermark(landed, d.watermarks(stored)).select(*landed.columns)
+        batch = newest.unionByName(d.not_merged(landed, stored)).distinct()
     checked = d.with_declared(d.parse_answers(batch))
     bad = checked.where(F.col("declared").isNull() | (F.size("unknown_keys") > 0))
-    newest = landed.agg(F.max("fetched_at")).first()[0]
-    tag = newest.strftime("%Y%m%dT%H%M%S") if newest else "empty"
     rejected = bad.select("poll_name", "poll_id", "user_id", "poll_ts", "answers", "fetched_at", "unknown_keys")
-    write_next(rejected, f"{rejects_dir}/batch={tag}", version=1)  # a batch that comes again adds nothing
+    append_missing(rejected, rejects_dir, [*d.ENTRY_KEYS, "fetched_at"])
     incoming = d.merge_fetches(batch)
     merged = incoming if stored is None else d.merge_into(stored, incoming)
     # One folder per poll (``poll_name=...``), every answer kept as text.

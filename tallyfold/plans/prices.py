@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from tallyfold.io import read_current, state_root, table, work_path, write_next
+from tallyfold.io import append_missing, read_current, state_root, table, work_path, write_next
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.schemas import CPI_INDEX
 
@@ -20,16 +20,12 @@ INDEX_COLUMNS = [f.name for f in CPI_INDEX.fields]
 def upsert_points(spark: SparkSession, points: DataFrame, root: str, quarantine: str) -> DataFrame:
     """Load one batch of landed points into the stored index under ``root``.
 
-    Rejected points are written to ``quarantine``; accepted ones are merged
+    Rejected points are added to ``quarantine``, each once; accepted ones are merged
     with the current stored index by key, the latest ``fetched_at`` winning,
     and the merge is written as the next version. Re-running with the same
     points writes an identical state.
     """
-    # One quarantine folder per landed batch (named by its newest fetch), so
-    # running a batch again adds no rejects.
-    newest = points.agg(F.max("fetched_at")).first()[0]
-    batch = newest.strftime("%Y%m%dT%H%M%S") if newest else "empty"
-    write_next(cpi_ops.rejects(points), f"{quarantine}/batch={batch}", version=1)
+    append_missing(cpi_ops.rejects(points), quarantine, ["series_id", "year", "period", "fetched_at"])
     incoming = cpi_ops.flatten(points)
     stored = read_current(spark, root, STORED_INDEX)
     both = incoming if stored is None else stored.unionByName(incoming)

@@ -52,7 +52,7 @@ def stream_cpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = work_path(spark, "quarantine", "cpi_point_stream", source_key(data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prices.upsert_points(batch.sparkSession, batch, root, f"{quarantine}/micro={batch_id}")
+        prices.upsert_points(batch.sparkSession, batch, root, quarantine)
 
     run_available(landed_stream(spark, data_dir, "cpi_point"), handle, _checkpoint(spark, "cpi", data_dir))
     return read_current(spark, root, prices.STORED_INDEX).select(*prices.INDEX_COLUMNS)
@@ -67,7 +67,7 @@ def stream_diary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = work_path(spark, "quarantine", "diary_stream", source_key(data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        diary_plans.load_batch(batch.sparkSession, batch, root, f"{rejects}/micro={batch_id}", use_watermark=False)
+        diary_plans.load_batch(batch.sparkSession, batch, root, rejects, use_watermark=False)
 
     run_available(landed_stream(spark, data_dir, "diary_entry"), handle, _checkpoint(spark, "diary", data_dir))
     return read_current(spark, root, diary_plans.STORED_ENTRY).select(*diary_plans.ENTRY_COLUMNS)

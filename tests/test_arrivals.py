@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 
 from pyspark.sql import functions as F
 
+from tallyfold.io import version_paths
 from tallyfold.operators import hierarchy, streaks
-from tallyfold.plans import ledger, marts
+from tallyfold.plans import diary, ledger, marts
+from tallyfold.schemas import DIARY_ENTRY
 from tallyfold.sources.feeds import candles_flatten
 from tallyfold.streaming import jobs
 
@@ -50,3 +53,23 @@ def test_users_whose_events_all_lie_ahead_have_no_rows(spark):
     events = spark.createDataFrame([(1, dt.datetime(2030, 1, 1)), (2, dt.datetime(2022, 12, 1))], "user_id long, start_time timestamp_ntz")
     assert {r.user_id for r in streaks.daily_streaks(events).collect()} == {2}
     assert {r.user_id for r in streaks.monthly_year_over_year(events).collect()} == {2}
+
+
+def test_diary_fetches_in_any_order_end_in_the_same_entries(spark, tmp_path):
+    # Made-up fetches: the second drops one answer and the third the other; entry k gets them in the k-th order.
+    answers = ['{"drug_type": "old", "drug_dose": "1"}', '{"drug_type": "new", "bogus": "x"}', '{"drug_dose": "3"}']
+    arrivals = [[], [], []]
+    for entry, order in enumerate(itertools.permutations(range(3))):
+        for arrival, fetch in enumerate(order):
+            arrivals[arrival].append((entry, 7, "pill_log", f"2022-01-0{6 - entry} 10:00:00", answers[fetch], dt.datetime(2022, 2, 1 + fetch)))
+    ends = []
+    for use_watermark in (True, False):
+        landed, root, rejects = None, str(tmp_path / f"entries{use_watermark}"), str(tmp_path / f"rejects{use_watermark}")
+        for rows in arrivals:
+            new = spark.createDataFrame(rows, DIARY_ENTRY)
+            landed = new if landed is None or not use_watermark else landed.unionByName(new)
+            entries = diary.load_batch(spark, landed, root, rejects, use_watermark)
+        ends.append({r.poll_id: r.answers for r in entries.collect()})
+        bad = spark.read.parquet(*version_paths(spark, rejects).values())
+        assert bad.count() == bad.select("poll_id").distinct().count() == 6
+    assert ends == [{k: {"drug_type": "new", "drug_dose": "3"} for k in range(6)}] * 2
