@@ -176,6 +176,13 @@ def test_passages_of_a_benchmark(spark, docs, rows, monkeypatch):
         assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in found) == sorted(expected)
 
 
+def test_one_more_shard_moves_few_rows(spark):
+    keys = spark.range(5000).withColumnRenamed("id", "doc_id")
+    old, new = ({r.doc_id: r.shard for r in sharding.bounded_ring(keys, "doc_id", n).collect()} for n in (16, 17))
+    moved = [k for k in old if old[k] != new[k]]
+    assert len(moved) < 0.12 * len(old) and sum(new[k] == 16 for k in moved) > 0.5 * len(moved)
+
+
 def test_shards_differ_by_one_row_and_slots_have_no_gaps(docs, rows):
     found = sharding.bounded_ring(docs, "doc_id", 7).toPandas()
     sizes = found.groupby("shard")["slot"].agg(["count", "max", "nunique"])
