@@ -205,8 +205,9 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_id, class_id, n_links`` of every row of ``docs``.
+    """``doc_id, text_id, group_id, class_id, n_links`` of every row of ``docs``.
 
+    ``group_id`` is the same for all texts that links join, whether or not they have a ``doc_id``.
     ``class_id`` is the least ``doc_id`` among the texts that links of similarity 0.8 or more join, and
     ``n_links`` the number of other rows that a row has a link to, equal texts included. Texts without
     words are linked to equal texts only.
@@ -239,7 +240,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     found = texts.select("text_id", "first_id", "copies").join(links, "text_id", "left").join(grouped, "text_id", "left")
     found = found.withColumn("root", F.coalesce("root", "text_id"))
     least = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    found = found.join(least, "root").select("text_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = found.join(least, "root").select("text_id", F.col("root").alias("group_id"), "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return rows.select("doc_id", "text_id").join(found, "text_id")
 
 
