@@ -18,40 +18,73 @@ from tallyfold.llm.base import read
 from tallyfold.llm.tokens import tokenizer_path
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text renamed, so that none clashes with an operator's own."""
+    return docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return found.select(*(c if c in ("doc_id", "text") else F.col(f"`own_{c}`").alias(c) for c in docs.columns))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Null and empty texts are judged as texts without words. Equal texts are judged alike, so repeated
+    rows all stay or all go. Without any labels every document stays.
+    """
     model = quality.fit_quality(docs, read(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
+    return _restored(quality.score_quality(_apart(docs), model).where(F.col("score") >= quality.THRESHOLD), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the least id.
+    """Of each group of near-duplicates, keep one document: the one with the least id.
 
-    Rows that repeat both id and text are one document and stay together.
+    Rows without an id come last, and equal ids are ordered by a hash of their texts. Of rows that
+    repeat both id and text any one stays. Null and empty texts are equal to each other.
     """
-    classes = near_duplicates.near_duplicate_classes(docs)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.xxhash64("doc_id", "text_id").alias("_row")).distinct()
-    row = F.xxhash64(F.col("doc_id").cast("long"), near_duplicates.text_id())
-    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").select(*docs.columns)
+    classes = near_duplicates.near_duplicate_classes(docs).groupBy("group_id", "doc_id", "text_id").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id", "copies")).alias("first")
+    kept = classes.groupBy("group_id").agg(first).select(F.concat_ws(" ", "first.doc_id", "first.text_id").alias("row"), "first.copies")
+    row = F.concat_ws(" ", F.col("doc_id").cast("long"), near_duplicates.text_id())
+    found = _apart(docs).withColumn("row", row).join(kept, "row")
+    # Only repeated rows are shuffled to find one of each.
+    once = found.where("copies = 1").unionByName(found.where("copies > 1").dropDuplicates(["row"]))
+    return _restored(once, docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has out of every text."""
-    found = repeated_passages.without_repeats(docs, whole_characters=True)
-    new = {"text": F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))}
+    """Cut passages that an earlier document has out of every text.
+
+    No row goes: null texts stay null, and a text of nothing but repeats becomes empty. Rows without
+    an id count as the earliest. ``n_chars``, where there is one, follows the shorter text.
+    """
+    found = repeated_passages.without_repeats(_apart(docs), whole_characters=True)
+    text = F.col("kept").cast("string")
+    new = {"text": F.when(F.col("text").isNotNull(), text)}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length(F.col("kept").cast("string")).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return found.withColumns(new).select(*docs.columns)
+        new["own_n_chars"] = F.when(F.col("n_removed") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("own_n_chars"))
+    return _restored(found.withColumns(new), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_passages(docs, read(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hit_runs") == 0).select(*docs.columns)
+    """Drop documents that hold a passage of a benchmark item.
+
+    A passage is a run of at least ten words that items have too. Shorter items, even single words, occur
+    in clean documents as well; they count only where they make up more than half of the document.
+    Null and empty texts have no words and stay.
+    """
+    found = decontamination.find_passages(_apart(docs), read(spark, sf_dir, "benchmark"))
+    passage = F.exists("hit_runs", lambda r: r["end"] - r["first"] >= decontamination.WINDOW)
+    return _restored(found.where(~passage & (2 * decontamination.hit_words() <= F.col("n_words"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of bounded length."""
+    """Token ids of all documents in sequences of bounded length.
+
+    Null and empty texts give their end mark alone; a text longer than a sequence is cut into pieces.
+    """
     return packing.pack(docs, tokenizer_path())
 
 
