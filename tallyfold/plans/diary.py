@@ -214,3 +214,33 @@ def medication_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("day").alias("run_start"), F.max("day").alias("run_end"), F.count("*").alias("days"))
         .drop("_island")
     )
+
+
+def medication_overuse(spark: SparkSession, data_dir: str, window_days: int = 30, limit: int = 10) -> DataFrame:
+    """Each day on which a user took a headache drug, with such days among the last 30 and a warning from 10 on.
+
+    Drugs taken that often may cause headaches themselves. The window sees one row per user and day.
+    """
+    taken = headache_events(spark, data_dir).where(F.col("drug_used") & F.col("start_time").isNotNull())
+    days = taken.select("user_id", F.to_date("start_time").alias("day")).distinct()
+    recent = Window.partitionBy("user_id").orderBy(F.unix_date("day")).rangeBetween(1 - window_days, 0)
+    counted = days.withColumn("days_30", F.count(F.lit(1)).over(recent).cast("int"))
+    return counted.withColumn("overuse", F.col("days_30") >= limit)
+
+
+def headache_rate_by_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of headache days per user and reported sleep quality, over the days with a morning entry.
+
+    Of several mornings on one day the one answered last counts.
+    """
+    mornings = stage_morning_log(spark, data_dir).where(F.col("sleep_end_time").isNotNull())
+    last = F.max(F.struct("poll_ts", "poll_id", "slept_enough", "fatigue")).alias("m")
+    mornings = mornings.groupBy("user_id", F.to_date("sleep_end_time").alias("day")).agg(last)
+    ached = headache_events(spark, data_dir).where(F.col("start_time").isNotNull())
+    ached = ached.select("user_id", F.to_date("start_time").alias("day"), F.lit(1).alias("ached")).distinct()
+    return (
+        mornings.join(ached, ["user_id", "day"], "left")
+        .groupBy("user_id", F.col("m.slept_enough").alias("slept_enough"))
+        .agg(F.count(F.lit(1)).alias("mornings"), F.count("ached").alias("headache_days"), F.avg("m.fatigue").alias("avg_fatigue"))
+        .select("user_id", "slept_enough", "mornings", "headache_days", (F.col("headache_days") / F.col("mornings")).alias("headache_share"), "avg_fatigue")
+    )

@@ -295,14 +295,19 @@ def _subtree_rollup(converted: DataFrame, bridge: DataFrame, keys: list[str], mo
 
 def expenses_by_category_id_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly signed spend of each category's subtree, keyed by category id."""
-    cats = table(spark, data_dir, "budget_category")
-    closure = h.closure_from_paths(build_paths(cats, EXPENSE))
-    bridge = h.self_inclusive_closure(closure)
+    closure = h.closure_from_paths(build_paths(table(spark, data_dir, "budget_category"), EXPENSE))
     converted = build_converted(
         table(spark, data_dir, "ledger_txn"),
         table(spark, data_dir, "ledger_currency"),
         table(spark, data_dir, "fx_quote"),
-    ).where(F.col("operation_type") == "EXPENSE")
+    )
+    return build_spend_by_category_id(converted, closure)
+
+
+def build_spend_by_category_id(converted: DataFrame, closure: DataFrame) -> DataFrame:
+    """Monthly signed spend of each category's subtree; summed per category before it fans out to ancestors."""
+    bridge = h.self_inclusive_closure(closure)
+    converted = converted.where(F.col("operation_type") == "EXPENSE")
     month = month_start("operation_date")
     pre = converted.groupBy(month.alias("oper_month"), F.col("budget_object_id").alias("node_id")).agg(
         F.sum("amount_usd").alias("s"), F.count("*").alias("n")

@@ -13,6 +13,7 @@ from tallyfold.plans.marts import (
     build_daily_rates,
     build_groups,
     build_paths,
+    build_spend_by_category_id,
     expenses_frame,
 )
 from tallyfold.plans.staging import stage_currencies, stage_transactions
@@ -230,3 +231,27 @@ def savings_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         "expense_usd",
         (F.col("net_usd") / F.col("income_usd")).alias("savings_rate"),
     )
+
+
+def category_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend of each budgeted expense category, with all below it, against its budget.
+
+    The budget set last counts. Refunds lower the spend; a negative variance means overspending. Budgets
+    of categories that no live root reaches stay, without spend.
+    """
+    month = F.trunc("month", "month")
+    newest = F.max(F.struct("set_at", "id", "budget_family_id", "amount")).alias("b")
+    budgets = table(spark, data_dir, "category_budget").groupBy("category_id", month.alias("month")).agg(newest)
+    closure = h.closure_from_paths(build_paths(table(spark, data_dir, "budget_category"), EXPENSE))
+    names = closure.where(F.col("ancestor_id") == h.ROOT_ID).select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    converted = build_converted(*(table(spark, data_dir, t) for t in ("ledger_txn", "ledger_currency", "fx_quote")))
+    spend = build_spend_by_category_id(converted, closure).select("category_id", F.to_date("oper_month").alias("month"), "transactions", "amount_usd")
+    budget = F.col("b.amount") / 100
+    spent = F.when(F.col("category_name").isNotNull(), F.when(F.col("transactions").isNull(), 0.0).otherwise(0 - F.col("amount_usd")))
+    return (
+        budgets.join(names, "category_id", "left")
+        .join(spend, ["category_id", "month"], "left")
+        .select("category_id", "month", "b.budget_family_id", "category_name", budget.alias("budget_usd"), spent.alias("spent_usd"))
+        .withColumn("variance_usd", F.col("budget_usd") - F.col("spent_usd"))
+        .withColumn("used_share", F.when(F.col("budget_usd") != 0, F.col("spent_usd") / F.col("budget_usd")))
+    )

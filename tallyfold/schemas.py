@@ -206,11 +206,21 @@ CPI_INDEX = _s(
     ("footnotes", StringType()),
 )
 
+CATEGORY_BUDGET = _s(
+    ("id", LongType()),
+    ("budget_family_id", LongType()),
+    ("category_id", LongType()),
+    ("month", TS),
+    ("amount", LongType()),
+    ("set_at", TS),
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "ledger_txn": LEDGER_TXN,
     "ledger_txn_fetch": LEDGER_TXN_FETCH,
     "ledger_change": LEDGER_CHANGE,
     "budget_category": BUDGET_CATEGORY,
+    "category_budget": CATEGORY_BUDGET,
     "ledger_currency": LEDGER_CURRENCY,
     "ledger_account": LEDGER_ACCOUNT,
     "ledger_tag": LEDGER_TAG,
