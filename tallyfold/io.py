@@ -88,6 +88,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared folder and read it back, for rows that several jobs need."""
+    path = fresh_path(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def source_key(data_dir: str) -> str:
     """A short stable name for a landing folder, so state of different sources never mixes."""
     import hashlib

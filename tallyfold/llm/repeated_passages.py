@@ -31,7 +31,7 @@ WINDOW, GRAM = 50, 20
 #: Segments of one marker above which each window is looked up by itself.
 COMMON = 5_000
 #: Bytes of text for each bucket of markers, and segments that a task holds before it sends them.
-BUCKET_BYTES, HELD = 16 << 20, 1 << 19
+BUCKET_BYTES, HELD = 8 << 20, 1 << 19
 #: Signs of one shard, and those of the shards merged at once, which are more only where one marker has more.
 SHARD_SIGNS, MERGED_SIGNS = 1 << 16, 1 << 18
 
@@ -149,7 +149,7 @@ def segments(texts: list[bytes], rows: np.ndarray, docs: np.ndarray) -> Segments
     inside = (sizes[text] >= WINDOW) & (at < firsts[text] + sizes[text] - WINDOW + 1)
     at, stop, text = at[inside], stop[inside], text[inside]
     # Hash of a segment: its gram hashes times rising powers of an odd number, so that a difference of sums gives any part.
-    power, inverse = powers(1 << max(22, n.bit_length()))
+    power, inverse = powers(1 << max(21, n.bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams[:n] * power[:n])])
     content = mixed((sums[np.minimum(stop + width - 1, n)] - sums[at]) * inverse[at] + (stop - at).astype(np.uint64))
     return {"marker": least[at] >> np.uint64(32), "content": content >> np.uint64(16), "row": rows[text], "doc": docs[text], "start": at - firsts[text], "windows": stop - at, "state": np.zeros(len(at), np.uint8)}
@@ -225,7 +225,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             key = np.where(every["state"] == REPEATED, mixed(every["row"].astype(np.uint64)), every["marker"])
             yield from deal(every, (mixed(key) % np.uint64(buckets)).astype(np.int32))
 
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             texts = [t.encode("utf-8", "surrogatepass") for t in batch["text"].to_pylist()]
             held.append(segments(texts, batch["row"].to_numpy(), batch["doc"].to_numpy()))
             if sum(len(h["row"]) for h in held) >= HELD:
@@ -275,7 +275,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes of open segments, dealt by marker; those of common markers window by window, dealt by content."""
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             rows_, found = [], []
             for text, opened in zip(batch["text"].to_pylist(), batch["opened"].to_pylist(), strict=True):
                 data, own = text.encode("utf-8", "surrogatepass"), unpack([opened])

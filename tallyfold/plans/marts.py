@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import month_start
-from tallyfold.io import bounded_broadcast, state_root, table, version_paths, write_next
+from tallyfold.io import bounded_broadcast, state_root, stored_once, table, version_paths, write_next
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.operators import hierarchy as h
 from tallyfold.operators import rates as r
@@ -282,6 +282,21 @@ def expenses_by_month_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def both_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the expense mart and of the monthly mart; the forest is walked and amounts are converted once for both."""
+    paths = build_paths(table(spark, data_dir, "budget_category"), EXPENSE)
+    closure = h.closure_from_paths(paths)
+    groups = build_groups(closure, table(spark, data_dir, "category_group_map"))
+    converted = build_converted(
+        table(spark, data_dir, "ledger_txn"),
+        table(spark, data_dir, "ledger_currency"),
+        table(spark, data_dir, "fx_quote"),
+    )
+    converted = stored_once(converted, "dollar_transactions")
+    expenses = build_expenses(converted, h.flatten_levels(paths, groups), inflation_factors(spark, data_dir))
+    return expenses, build_expenses_by_month(converted, closure, groups)
+
+
 def _subtree_rollup(converted: DataFrame, bridge: DataFrame, keys: list[str], month_name: str, month: F.Column) -> DataFrame:
     pre = converted.groupBy(
         "budget_family_id", month.alias(month_name), F.col("budget_object_id").alias("node_id")

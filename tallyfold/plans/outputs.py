@@ -19,10 +19,11 @@ def _root(spark: SparkSession, data_dir: str) -> str:
 def build_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All stored outputs by name: both marts, checked payloads, and each diary's landed answers."""
     entries = table(spark, data_dir, "diary_entry")
+    expenses, by_month = marts.both_marts(spark, data_dir)
     fetched = conform_transactions(table(spark, data_dir, "ledger_txn_fetch"), TXN_PAYLOAD_COLUMNS)
     return {
-        "expenses_mart": marts.expenses_frame(spark, data_dir),
-        "expenses_by_month_mart": marts.expenses_by_month_frame(spark, data_dir),
+        "expenses_mart": expenses,
+        "expenses_by_month_mart": by_month,
         "conform_fetched_transactions": fetched.where("valid").drop("valid", "reason"),
         **{poll: entries.where(F.col("poll_name") == poll) for poll in POLL_FIELDS},
     }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.io import table
+from tallyfold.io import stored_once, table
 from tallyfold.operators import cpi as cpi_ops
 from tallyfold.operators import diary as d
 from tallyfold.operators import hierarchy as h
@@ -87,8 +87,8 @@ def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = m.build_groups(closure, table(spark, data_dir, "category_group_map")).cache()
     levels = h.flatten_levels(paths, groups)
     daily = m.build_daily_rates(quotes).cache()
-    converted = m.convert_currency_frame(txn, cur, daily)
-    entries = d.merge_fetches(table(spark, data_dir, "diary_entry"))
+    converted = stored_once(m.convert_currency_frame(txn, cur, daily), "dollar_transactions")
+    entries = stored_once(d.merge_fetches(table(spark, data_dir, "diary_entry")), "diary_entries")
     views = [
         ("ledger_transactions", st.stage_transactions(txn)),
         ("family_currencies", st.stage_currencies(cur)),
