@@ -101,6 +101,11 @@ def take(rows: Segments, which: np.ndarray) -> Segments:
     return {c: v[which] for c, v in rows.items()}
 
 
+def joined(parts: list[Segments]) -> Segments:
+    """The segments of all ``parts``, which are emptied field by field, so that no more than one is held twice."""
+    return {c: np.concatenate([part.pop(c) for part in parts]) for c in SEGMENT}
+
+
 def deal(rows: Segments, bucket: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One packed row for each bucket."""
     order = np.argsort(bucket, kind="stable")
@@ -149,16 +154,16 @@ def segments(texts: list[bytes], rows: np.ndarray, docs: np.ndarray) -> Segments
     inside = (sizes[text] >= WINDOW) & (at < firsts[text] + sizes[text] - WINDOW + 1)
     at, stop, text = at[inside], stop[inside], text[inside]
     # Hash of a segment: its gram hashes times rising powers of an odd number, so that a difference of sums gives any part.
-    power, inverse = powers(1 << max(21, n.bit_length()))
+    power, inverse = powers(1 << max(19, n.bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams[:n] * power[:n])])
     content = mixed((sums[np.minimum(stop + width - 1, n)] - sums[at]) * inverse[at] + (stop - at).astype(np.uint64))
-    return {"marker": least[at] >> np.uint64(32), "content": content >> np.uint64(16), "row": rows[text], "doc": docs[text], "start": at - firsts[text], "windows": stop - at, "state": np.zeros(len(at), np.uint8)}
+    return {"marker": least[at] >> np.uint64(32), "content": content >> np.uint64(16), "row": rows[text], "doc": docs[text], "start": (at - firsts[text]).astype(np.uint32), "windows": (stop - at).astype(np.uint32), "state": np.zeros(len(at), np.uint8)}
 
 
 def settle(rows: Segments) -> Segments:
-    """Mark segments whose equal has a smaller document as repeated."""
+    """Mark segments whose equal has a smaller document as repeated; ``rows`` is emptied on the way."""
     order = np.lexsort((rows["doc"], rows["content"], rows["marker"]))
-    rows = take(rows, order)
+    rows = {c: rows.pop(c)[order] for c in SEGMENT}
     new = np.ones(len(order), bool)
     new[1:] = (rows["marker"][1:] != rows["marker"][:-1]) | (rows["content"][1:] != rows["content"][:-1])
     first = np.flatnonzero(new)
@@ -204,8 +209,11 @@ def _by_bucket(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterato
 
 
 def together(rows: DataFrame, buckets: int) -> DataFrame:
-    """Rows dealt out by bucket, those of one bucket one after another."""
-    return rows.repartition(min(buckets, 20_000), "bucket").sortWithinPartitions("bucket")
+    """Rows dealt out by bucket, those of one bucket one after another.
+
+    The number of a bucket is that of its task, so up to 20,000 buckets no task reads two of them.
+    """
+    return rows.repartitionById(min(buckets, 20_000), "bucket").sortWithinPartitions("bucket")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -219,18 +227,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Segments] = []
+        count = 0
 
         def send() -> Iterator[pa.RecordBatch]:
-            every = settle({c: np.concatenate([h[c] for h in held]) for c in SEGMENT})
+            every = settle(joined(held))
             key = np.where(every["state"] == REPEATED, mixed(every["row"].astype(np.uint64)), every["marker"])
             yield from deal(every, (mixed(key) % np.uint64(buckets)).astype(np.int32))
 
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 1 << 18):
             texts = [t.encode("utf-8", "surrogatepass") for t in batch["text"].to_pylist()]
             held.append(segments(texts, batch["row"].to_numpy(), batch["doc"].to_numpy()))
-            if sum(len(h["row"]) for h in held) >= HELD:
+            count += len(held[-1]["row"])
+            if count >= HELD:
                 yield from send()
-                held = []
+                held, count = [], 0
         if held:
             yield from send()
 

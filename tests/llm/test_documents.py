@@ -68,6 +68,12 @@ def test_repeated_passages_match_a_window_by_window_search(docs, rows, common, m
     assert sorted((-1 if r.doc_id is None else r.doc_id, bytes(r.kept), r.n_removed) for r in found) == removed(rows)
 
 
+def test_no_task_gathers_two_buckets_of_segments(spark):
+    dealt = repeated_passages.together(spark.range(400).selectExpr("int(id % 80) AS bucket"), 80)
+    tasks = dealt.selectExpr("bucket", "spark_partition_id() AS task").distinct().collect()
+    assert len(tasks) == len({r.task for r in tasks}) == 80
+
+
 def test_whole_characters_leave_valid_text(docs):
     for r in repeated_passages.without_repeats(docs, whole_characters=True).collect():
         bytes(r.kept).decode()
