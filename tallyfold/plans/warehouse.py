@@ -57,9 +57,11 @@ def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(models: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Row count of each model; a row with a number of ``copies`` counts as that many."""
     out = None
     for name, kind, df in models:
-        row = df.agg(F.count("*").alias("rows")).select(
+        rows = F.coalesce(F.sum("copies"), F.lit(0)) if "copies" in df.columns else F.count("*")
+        row = df.agg(rows.alias("rows")).select(
             F.lit(name).alias("model"), F.lit(kind).alias("kind"), "rows"
         )
         out = row if out is None else out.unionByName(row)

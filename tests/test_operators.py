@@ -274,12 +274,15 @@ def test_streaks_as_logged_keep_the_original_counting(spark):
 
 
 def test_streaks_as_logged_repeat_busy_days_after_the_last_shuffle(spark):
-    # Two events on Jan 1 at midnight, three on Jan 3: k events make k * k rows with up to k streaks.
+    # Two events on Jan 1 at midnight, three on Jan 3: k events stand for k * k rows with up to k streaks.
     starts = [dt.datetime(2022, 1, 1)] * 2 + [dt.datetime(2022, 1, 3, h) for h in (0, 5, 9)]
     ev = spark.createDataFrame([(1, t) for t in starts], "user_id bigint, start_time timestamp_ntz")
     found = s.event_streaks_as_logged(ev, as_of=dt.date(2022, 1, 3))
-    got = sorted((r.ts.day, r.headache_streak, r.headless_streak) for r in found.collect())
+    rows = found.collect()
+    got = sorted((r.ts.day, r.headache_streak, r.headless_streak) for r in rows for _ in range(r.copies))
     assert got == [(1, 0, 0)] * 4 + [(2, 0, 1)] + [(3, 1, 0)] * 3 + [(3, 2, 0)] * 6
+    # Each event has one row for each of its day's streaks.
+    assert sorted((r.ts.day, r.headache_streak, r.copies) for r in rows) == [(1, 0, 2)] * 2 + [(2, 0, 1)] + [(3, 1, 1)] * 3 + [(3, 2, 2)] * 3
     # Above the join that makes these rows there is nothing that gathers them again.
     above = found._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
     assert "Window" not in above and "Aggregate" not in above
