@@ -30,6 +30,10 @@ GRAM, SIMILARITY, RECALL = 5, 0.8, 0.9999
 SPLIT, TRIES = 1_000, 2
 #: Texts of a bucket that are compared with each other at once, and the most grams that they have on average.
 BLOCK, BLOCK_GRAMS = 2_000, 2_000_000
+#: Values that are sorted at once while texts are compared.
+SHARE = 1 << 18
+#: Edges for each stored file, beyond the first few files.
+FILE_EDGES = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -110,32 +114,37 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
     return kept.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("key", "blocks"))).alias("keys"))
 
 
-def _linked(sets: list[np.ndarray], others: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Which pairs of texts reach the similarity and meet in no earlier bucket."""
-
-    def common(groups: list[np.ndarray]) -> np.ndarray:
-        rows = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
-        values, column, count = np.unique(np.concatenate(groups), return_inverse=True, return_counts=True)
+def _common(groups: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each group of ``left`` has in common with each one of ``right``."""
+    total = np.zeros((len(left), len(right)), np.float32)
+    every = np.concatenate(groups).view(np.uint64)
+    owner = np.repeat(np.arange(len(groups), dtype=np.int32), [len(g) for g in groups])
+    shares = np.uint64(len(every) // SHARE + 1)
+    for share in range(int(shares)):  # equal values are in one share, so that only a share is sorted at once
+        part = every % shares == share
+        _, column, count = np.unique(every[part], return_inverse=True, return_counts=True)
         held = count[column] > 1  # what only one text has is common to no pair
-        number = np.cumsum(count > 1) - 1
-        rows, column = rows[held], number[column[held]]
-        total = np.zeros((len(groups), len(groups)), np.float32)
-        for first in range(0, int((count > 1).sum()), 1024):
+        rows, column = owner[part][held], (np.cumsum(count > 1) - 1)[column[held]]
+        width = int((count > 1).sum())
+        for first in range(0, width, 1024):
             own = (column >= first) & (column < first + 1024)
-            table = np.zeros((len(groups), 1024), np.float32)
+            table = np.zeros((len(groups), min(1024, width - first)), np.float32)
             table[rows[own], column[own] - first] = 1
-            total += table @ table.T
-        return total
+            total += table[left] @ table[right].T
+    return total
+
 
+def _linked(sets: list[np.ndarray], others: list[np.ndarray], left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """Which texts of ``left`` and ``right`` reach the similarity and meet in no earlier bucket."""
     size = np.array([len(s) for s in sets], np.float32)
-    both = common(sets)
+    both = _common(sets, left, right)
     close = np.zeros(both.shape, bool)
-    for k in range(0, len(size), 256):  # in strips, as each step makes a table of its own
+    for k in range(0, len(left), 256):  # in strips, as each step makes a table of its own
         rows = slice(k, k + 256)
-        close[rows] = both[rows] >= similarity * (size[rows, None] + size - both[rows]) - 1e-3
+        close[rows] = both[rows] >= similarity * (size[left[rows], None] + size[right] - both[rows]) - 1e-3
     del both
     if any(len(o) for o in others):
-        close &= common(others) == 0
+        close &= _common(others, left, right) == 0
     return close
 
 
@@ -147,12 +156,17 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float = SIMILARITY)
         if len(names) < 2:
             return []
         sides = np.array([rows[n][3] for n in names])
-        close = _linked([rows[n][0] for n in names], [rows[n][1][rows[n][1] < key] for n in names], similarity)
-        np.fill_diagonal(close, False)
+        left = right = np.arange(len(names))
         if sides.any():  # two blocks of a large bucket: pairs inside a block are compared elsewhere
-            close &= (sides[:, None] != sides) & (sides[:, None] > 0) & (sides > 0)
+            left, right = np.flatnonzero(sides == 1), np.flatnonzero(sides == 2)
+        linked = _linked([rows[n][0] for n in names], [rows[n][1][rows[n][1] < key] for n in names], left, right, similarity)
+        close = np.zeros((len(names), len(names)), bool)
+        close[np.ix_(left, right)] = linked
+        close[np.ix_(right, left)] = linked.T
+        np.fill_diagonal(close, False)
         copies = np.array([rows[n][2] for n in names], np.int64)
-        links, found, seen = close @ copies, [], np.zeros(len(names), bool)
+        links = np.concatenate([close[k : k + 256] @ copies for k in range(0, len(names), 256)])
+        found, seen = [], np.zeros(len(names), bool)
         for k in np.flatnonzero(links):
             if seen[k]:
                 continue
@@ -188,16 +202,18 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float = SIMILARITY)
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` of each node in ``a, b``: its group's least node, by alternating stars.
 
-    Each step joins every neighbour of a node to the least of them, until nothing changes.
+    Each step joins every neighbour of a node to the least of them, until nothing changes. ``edges`` are
+    stored ones, as they are counted first: a step is stored in as many files as its edges need.
     """
-    edges, before = checkpointed(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), None
+    files = 8 + edges.count() // FILE_EDGES
+    edges, before = checkpointed(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().coalesce(files)), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct()
-        edges = checkpointed(small)
+        edges = checkpointed(small.coalesce(files))
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -102,6 +104,34 @@ def test_large_buckets_are_split_without_losing_links(docs, monkeypatch):
     assert sorted(map(str, near_duplicates.near_duplicate_classes(docs).collect())) == whole
 
 
+def test_two_blocks_of_a_large_bucket_are_compared_in_little_memory():
+    n, rng = 3_000, np.random.default_rng(1)
+    common = np.arange(40, dtype=np.uint64)
+    sets = [np.append(common, rng.integers(100, 2**62, 2).astype(np.uint64)).tobytes() for _ in range(n)]
+    columns = {"key": [5] * n, "part": [1] * n, "text_id": [str(k) for k in range(n)], "copies": [1] * n, "side": [k % 2 + 1 for k in range(n)], "grams": sets, "keys": [[5]] * n}
+    rows = pa.RecordBatch.from_pydict(columns)
+    tracemalloc.start()
+    found = [r for b in near_duplicates._compare(iter([rows])) for r in b.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == n and {r["links"] for r in found} == {n // 2} and len({r["root"] for r in found}) == 1
+    assert peak < 60e6
+
+
+def test_few_edges_are_stored_in_few_files(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = near_duplicates.components(spark.createDataFrame([(k, k + 1) for k in range(20)] + [(40, 41)], "a long, b long"))
+        assert {(r.node, r.root) for r in found.collect()} == {(k, 0) for k in range(1, 21)} | {(41, 40)}
+        assert found.rdd.getNumPartitions() < 10
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_large_buckets_keep_texts_with_a_single_gram(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SPLIT", 5)
     texts = ["again " * n for n in range(5, 15)] + ["two" + " " * n + "words" for n in range(1, 11)]
