@@ -157,7 +157,9 @@ def segments(texts: list[bytes], rows: np.ndarray, docs: np.ndarray) -> Segments
     power, inverse = powers(1 << max(19, n.bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams[:n] * power[:n])])
     content = mixed((sums[np.minimum(stop + width - 1, n)] - sums[at]) * inverse[at] + (stop - at).astype(np.uint64))
-    return {"marker": least[at] >> np.uint64(32), "content": content >> np.uint64(16), "row": rows[text], "doc": docs[text], "start": (at - firsts[text]).astype(np.uint32), "windows": (stop - at).astype(np.uint32), "state": np.zeros(len(at), np.uint8)}
+    # Least hashes are all small, so their first bits alone would be the same for many different grams.
+    marker = mixed(least[at]) >> np.uint64(24)
+    return {"marker": marker, "content": content >> np.uint64(16), "row": rows[text], "doc": docs[text], "start": (at - firsts[text]).astype(np.uint32), "windows": (stop - at).astype(np.uint32), "state": np.zeros(len(at), np.uint8)}
 
 
 def settle(rows: Segments) -> Segments:

@@ -104,6 +104,13 @@ def test_large_buckets_are_split_without_losing_links(docs, monkeypatch):
     assert sorted(map(str, near_duplicates.near_duplicate_classes(docs).collect())) == whole
 
 
+def test_different_passages_rarely_have_one_marker():
+    text = np.random.default_rng(3).integers(97, 123, 4_000_000).astype(np.uint8).tobytes()  # made-up letters without repeats
+    found = repeated_passages.segments([text], np.zeros(1, np.int64), np.zeros(1, np.int64))
+    assert len(found["marker"]) > 200_000
+    assert len(np.unique(found["marker"])) > len(found["marker"]) - 5
+
+
 def test_two_blocks_of_a_large_bucket_are_compared_in_little_memory():
     n, rng = 3_000, np.random.default_rng(1)
     common = np.arange(40, dtype=np.uint64)
