@@ -286,7 +286,7 @@ def both_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     """Rows of the expense mart and of the monthly mart; the forest is walked and amounts are converted once for both."""
     paths = build_paths(table(spark, data_dir, "budget_category"), EXPENSE)
     closure = h.closure_from_paths(paths)
-    groups = build_groups(closure, table(spark, data_dir, "category_group_map"))
+    groups = stored_once(build_groups(closure, table(spark, data_dir, "category_group_map")), "category_groups")
     converted = build_converted(
         table(spark, data_dir, "ledger_txn"),
         table(spark, data_dir, "ledger_currency"),

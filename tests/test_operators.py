@@ -360,3 +360,10 @@ def test_conform_separates_rows_that_do_not_fit(spark):
     valid, rejected = conform(rows, CPI_INDEX, ["date", "area_code", "item_code"], {"item_code": 10})
     assert valid.count() == 1
     assert sorted(r.reason for r in rejected.collect()) == ["bad_type", "key_conflict", "key_conflict", "null_field", "too_long"]
+
+
+def test_deep_forests_keep_their_number_of_partitions(spark):
+    nodes = spark.range(1, 15, numPartitions=3).selectExpr("id", "concat('c', id) AS name", "IF(id = 1, -1, id - 1) AS parent_id", "7L AS budget_family_id")
+    walked = h.walk_forest(nodes)
+    assert walked.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted((r["id"], r["depth"], len(r["path"])) for r in walked.collect()) == [(n, n, n) for n in range(1, 15)]
