@@ -16,8 +16,11 @@ FALSE_TOKENS = ["f", "false", "n", "no", "off", "0"]
 
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+# A date with an optional time. What follows is looked at, not taken: a time can carry any zone offset, a bare date only "Z".
+_TIMESTAMP_PATTERN = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:(?=Z?\r?\n?\z)|[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?=(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\r?\n?\z)))"
+)
 _TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
 
 
@@ -48,11 +51,7 @@ def lenient_timestamp(col: Column | str) -> Column:
     A trailing zone offset (``Z``, ``+03:00``, ``-0500``) is ignored: the
     wall-clock reading is kept, as the answers were entered locally.
     """
-    t = F.trim(_c(col))
-    has_time = t.rlike(r"[ T][0-9]{1,2}:")
-    # Only a time can carry a numeric offset; a bare date may still end in "Z".
-    stripped = F.when(has_time, F.regexp_replace(t, _OFFSET_PATTERN, "")).otherwise(F.regexp_replace(t, "Z$", ""))
-    return F.when(stripped.rlike(_TIMESTAMP_PATTERN), stripped.try_cast("timestamp_ntz"))
+    return F.regexp_extract(F.trim(_c(col)), _TIMESTAMP_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def time_of_day(col: Column | str) -> Column:

@@ -8,6 +8,8 @@ later fetch that omits a field does not erase it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ def parse_answers(landed: DataFrame) -> DataFrame:
 
 
 def _declared_map() -> F.Column:
-    return F.create_map(*[x for p, fs in POLL_FIELDS.items() for x in (F.lit(p), F.array(*[F.lit(f) for f in fs]))])
+    """Each poll's field names, sorted, as merged answers list them."""
+    return F.create_map(*[x for p, fs in POLL_FIELDS.items() for x in (F.lit(p), F.array(*[F.lit(f) for f in sorted(fs)]))])
 
 
 def with_declared(parsed: DataFrame) -> DataFrame:
@@ -74,38 +77,47 @@ def route(landed: DataFrame) -> DataFrame:
 def merge_fetches(landed: DataFrame) -> DataFrame:
     """One row per entry: latest poll time, each declared field from its latest fetch.
 
-    Fields are exploded and reduced with ``max_by`` (a partial aggregate), so
-    a user or entry with many refetches never needs its rows in one place
-    beyond the final per-entry field map (at most the poll's declared fields).
     Columns: ``poll_name, poll_id, user_id, poll_ts, answers, fetched_at``,
     the fetch time of each answer in ``answered_at``, and all ``fetches``.
     """
-    p = with_declared(parse_answers(landed.where(F.col("poll_name").isin(list(POLL_FIELDS)))))
-    heads = p.groupBy(*ENTRY_KEYS).agg(
-        F.max_by("poll_ts", "fetched_at").alias("poll_ts_text"),
-        F.max("fetched_at").alias("fetched_at"),
-        F.sort_array(F.collect_set("fetched_at")).alias("fetches"),
+    known = parse_answers(landed.where(F.col("poll_name").isin(list(POLL_FIELDS)))).select(
+        *ENTRY_KEYS, lenient_timestamp("poll_ts").alias("poll_ts"), F.col("amap").alias("answers"), "fetched_at"
     )
-    fields = (
-        p.select(*ENTRY_KEYS, "fetched_at", "declared", F.explode("amap").alias("field", "value"))
-        .where(F.array_contains("declared", F.col("field")))
-    )
-    return _with_answers(heads.withColumn("poll_ts", lenient_timestamp("poll_ts_text")), fields)
+    return _merged(known, lambda field: F.col("fetched_at"), F.sort_array(F.collect_set("fetched_at")))
+
 
+def _merged(rows: DataFrame, answered_at: Callable[[F.Column], F.Column], fetches: F.Column) -> DataFrame:
+    """Entries with ``poll_ts`` from their latest row, and each declared field from the latest row that has it.
+
+    ``answered_at`` gives the fetch time of a row's field. All fields of an
+    entry are reduced side by side by one partial aggregate: a landed row is
+    shuffled once at most, not once per field, and an entry with many
+    refetches never needs its rows in one place.
+    """
+    declared = F.element_at(_declared_map(), F.col("poll_name"))
+    # Of a key that an answer repeats, the last value counts.
+    names, values = F.reverse(F.map_keys("answers")), F.reverse(F.map_values("answers"))
 
-def _with_answers(heads: DataFrame, fields: DataFrame) -> DataFrame:
-    """Entries with each field's value from its latest ``fetched_at``, and that time."""
-    latest = fields.groupBy(*ENTRY_KEYS, "field").agg(F.max_by("value", "fetched_at").alias("value"), F.max("fetched_at").alias("at"))
-    maps = latest.groupBy(*ENTRY_KEYS).agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("answers"),
-        F.map_from_entries(F.collect_list(F.struct("field", "at"))).alias("answered_at"),
+    def dated(field: F.Column) -> F.Column:
+        place = F.array_position(names, field).cast("int")
+        return F.when(place > 0, F.struct(answered_at(field).alias("at"), F.get(values, place - 1).alias("value")))
+
+    slots = range(max(map(len, POLL_FIELDS.values())))
+    latest = rows.withColumn("_fields", F.transform(declared, dated)).groupBy(*ENTRY_KEYS).agg(
+        F.max_by("poll_ts", "fetched_at").alias("poll_ts"),
+        F.max("fetched_at").alias("fetched_at"),
+        fetches.alias("fetches"),
+        *[F.max(F.get("_fields", F.lit(i))).alias(f"_{i}") for i in slots],
     )
-    return heads.join(maps, ENTRY_KEYS, "left").select(
+    found = F.array(*[
+        F.when(F.col(f"_{i}").isNotNull(), F.struct(F.get(declared, F.lit(i)).alias("field"), f"_{i}.value", f"_{i}.at")) for i in slots
+    ])
+    return latest.withColumn("_found", F.filter(found, lambda x: x.isNotNull())).select(
         *ENTRY_KEYS,
         "poll_ts",
-        F.coalesce(F.col("answers"), F.create_map().cast("map<string,string>")).alias("answers"),
+        F.map_from_arrays("_found.field", "_found.value").alias("answers"),
         "fetched_at",
-        F.coalesce(F.col("answered_at"), F.create_map().cast("map<string,timestamp_ntz>")).alias("answered_at"),
+        F.map_from_arrays("_found.field", "_found.at").alias("answered_at"),
         "fetches",
     )
 
@@ -237,10 +249,5 @@ def merge_into(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     in whatever order the fetches arrive.
     """
     both = stored.unionByName(incoming)
-    heads = both.groupBy(*ENTRY_KEYS).agg(
-        F.max_by("poll_ts", "fetched_at").alias("poll_ts"),
-        F.max("fetched_at").alias("fetched_at"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("fetches")))).alias("fetches"),
-    )
-    fields = both.select(*ENTRY_KEYS, "answered_at", F.explode("answers").alias("field", "value"))
-    return _with_answers(heads, fields.withColumn("fetched_at", F.col("answered_at")[F.col("field")]))
+    fetches = F.sort_array(F.array_distinct(F.flatten(F.collect_list("fetches"))))
+    return _merged(both, lambda field: F.col("answered_at")[field], fetches)

@@ -245,6 +245,19 @@ def test_diary_fields_come_from_the_latest_fetch_that_has_them(spark):
     assert e.answers == {"drug_type": "a", "drug_dose": "2", "drug_purpose": None}
 
 
+def test_diary_answers_are_shuffled_once_per_fetch_not_per_field(spark):
+    # Made-up diary answers for the test; the second repeats a key.
+    rows = [
+        (i, 10, "pill_log", "2022-01-01 08:00:00", '{"drug_type": "a", "drug_dose": "1", "drug_type": "b"}', T0 + dt.timedelta(days=n))
+        for i, n in ((1, 0), (1, 1), (2, 0))
+    ]
+    landed = spark.createDataFrame(rows, "poll_id bigint, user_id bigint, poll_name string, poll_ts string, answers string, fetched_at timestamp_ntz")
+    merged = d.merge_fetches(landed)
+    assert [e.answers for e in merged.collect()] == [{"drug_type": "b", "drug_dose": "1"}] * 2
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
 def test_upsert_is_idempotent(spark):
     from tallyfold.operators.mutations import upsert
 
