@@ -21,7 +21,9 @@ from tallyfold.plans import dimensions, marts
 @pytest.fixture
 def landed(small_dir, tmp_path) -> Path:
     """A copy of the landed tables under a new name, so that no earlier test has loaded them."""
-    return shutil.copytree(small_dir, tmp_path / "landed")
+    folder = shutil.copytree(small_dir, tmp_path / "landed")
+    folder.chmod(0o755)  # the copy of a read-only folder is read-only too
+    return folder
 
 
 def state(spark, landed):

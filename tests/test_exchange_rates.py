@@ -21,6 +21,7 @@ def found(df) -> list[tuple]:
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_new_quotes_over_three_loads(spark, data_root, tmp_path, folder):
     landed = str(shutil.copytree(data_root / folder, tmp_path / folder))
+    (tmp_path / folder).chmod(0o755)  # the copy of a read-only folder is read-only too
     con = duckdb.connect()
     for name in ("fx_wide", "fx_quote", "crypto_page", "ledger_txn", "ledger_currency"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{landed}/{name}.parquet')")
